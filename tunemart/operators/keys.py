@@ -48,4 +48,4 @@ def unseen_rows(batch: DataFrame, existing: DataFrame, key: str = "time_track_ke
     is read; the anti-join shuffles keys, never whole history rows.
     """
     seen = existing.select(key).where(F.col(key).isNotNull())
-    return batch.join(seen, key, "left_anti")
+    return batch.join(seen, key, "left_anti").select(*batch.columns)
