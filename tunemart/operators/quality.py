@@ -235,3 +235,60 @@ def release_date_violations(albums: DataFrame) -> DataFrame:
         albums.where(~release_text_valid(F.col("release_date"), F.col("release_date_precision")))
         .select("id", "load_date", "release_date", "release_date_precision")
     )
+
+
+def interval_violations(dim: DataFrame, key: str) -> DataFrame:
+    """Entities whose versions break the history laws.
+
+    One row per id with ``open_versions`` (NULL ``valid_to``) other than 1
+    or with overlapping versions.  Overlaps are counted by a sweep over the
+    id's start and end events instead of comparing every pair: the number of
+    intervals open just before a start is the number of earlier versions it
+    overlaps.  Ends sort before starts at the same date, since intervals are
+    half-open.
+    """
+    from pyspark.sql import Window
+
+    events = dim.select(
+        key,
+        F.inline(F.array(
+            F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("kind"), F.lit(1).alias("delta")),
+            F.struct(F.col("valid_to").alias("at"), F.lit(0).alias("kind"), F.lit(-1).alias("delta")),
+        )),
+    ).where(F.col("at").isNotNull())
+    w = Window.partitionBy(key).orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    open_before = F.coalesce(F.sum("delta").over(w), F.lit(0))
+    overlaps = (
+        events.withColumn("open_before", open_before).where(F.col("kind") == 1)
+        .groupBy(key).agg(F.sum("open_before").cast("bigint").alias("overlapping_pairs"))
+    )
+    opens = dim.groupBy(key).agg(F.count_if(F.col("valid_to").isNull()).alias("open_versions"))
+    return (
+        opens.join(overlaps, key, "left")
+        .select(key, "open_versions", F.coalesce("overlapping_pairs", F.lit(0)).cast("bigint").alias("overlapping_pairs"))
+        .where((F.col("open_versions") != 1) | (F.col("overlapping_pairs") > 0))
+    )
+
+
+def reconcile_fact(raw: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per load date: raw rows, first loads of keys, fact rows and the surplus."""
+    raw_rows = raw.where(F.col("date_appended").isNotNull()).groupBy("date_appended").agg(
+        F.count(F.lit(1)).alias("raw_rows"))
+    firsts = (
+        raw.where(F.col("time_track_key").isNotNull() & F.col("date_appended").isNotNull())
+        .groupBy("time_track_key").agg(F.min("date_appended").alias("date_appended"))
+        .groupBy("date_appended").agg(F.count(F.lit(1)).alias("first_loads"))
+    )
+    fact_rows = fact.where(F.col("date_appended").isNotNull()).groupBy("date_appended").agg(
+        F.count(F.lit(1)).alias("fact_rows"))
+    zero = F.lit(0).cast("bigint")
+    return (
+        raw_rows.join(firsts, "date_appended", "full").join(fact_rows, "date_appended", "full")
+        .select(
+            "date_appended",
+            F.coalesce("raw_rows", zero).alias("raw_rows"),
+            F.coalesce("first_loads", zero).alias("first_loads"),
+            F.coalesce("fact_rows", zero).alias("fact_rows"),
+            (F.coalesce("fact_rows", zero) - F.coalesce("first_loads", zero)).alias("surplus"),
+        )
+    )

@@ -53,19 +53,23 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._head = None
 
     def _commits(self) -> DataFrame:
         return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
 
     def head(self):
         """(version, folder, tag) of the newest commit, or None."""
+        if self._head is not None:
+            return self._head
         try:
             row = self._commits().orderBy(F.desc("version")).first()
         except Exception as exc:  # no commit log yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        return None if row is None else (row["version"], row["folder"], row["tag"])
+        self._head = None if row is None else (row["version"], row["folder"], row["tag"])
+        return self._head
 
     def read(self) -> DataFrame:
         """The current version; an empty table before the first commit."""
@@ -86,4 +90,5 @@ class VersionedTable:
         writer.parquet(folder)
         log = self.spark.createDataFrame([(version, folder, tag)], _COMMITS)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._head = (version, folder, tag)
         return self.read()
