@@ -15,5 +15,5 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     shuffles both sides on the key otherwise.
     """
     keys = list(keys)
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = target.join(source.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))

@@ -119,7 +119,7 @@ def scd2_increment(target: DataFrame, batch_raw: DataFrame, spec: DimensionSpec)
     ids = batch.select(spec.key).distinct()
     stored = target.join(ids, spec.key, "left_semi").select(spec.key, "valid_from", *spec.attributes)
     refreshed = with_validity(one_per_day(stored.unionByName(batch), spec), spec)
-    untouched = target.join(ids, spec.key, "left_anti")
+    untouched = target.join(ids, spec.key, "left_anti").select(*target.columns)
     return untouched.unionByName(refreshed)
 
 

@@ -23,6 +23,18 @@ _COMMITS = T.StructType([
 ])
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it holds rows
+    for (tasks x dates small files).  The ``rebalance`` hint shuffles on the
+    partition columns and lets adaptive execution split large partitions and
+    merge small ones toward the advisory size, so files stay few and evenly
+    sized however skewed the dates are.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
@@ -30,7 +42,7 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage."""
-    writer = df.write.mode(mode)
+    writer = clustered(df, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -39,7 +51,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``df`` to a Parquet table; files appear only when the job commits."""
-    writer = df.write.mode("append")
+    writer = clustered(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -84,7 +96,8 @@ class VersionedTable:
         head = self.head()
         version = 0 if head is None else head[0] + 1
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists")
+        rows = clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by)
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(folder)

@@ -41,6 +41,18 @@ PLAY_POLLS = T.StructType([
     T.StructField("items", T.ArrayType(PLAY_ITEM)),
 ])
 
+# What the jobs read of a poll.  A play is credited to the album's first
+# artist, so the track's own artist list is never decoded; nested pruning
+# cannot remove it on its own because items are exploded whole.
+PLAY_ITEM_READ = T.StructType([
+    T.StructField("played_at", T.StringType()),
+    T.StructField("track", T.StructType([f for f in TRACK.fields if f.name != "artists"])),
+])
+PLAY_POLLS_READ = T.StructType([
+    *PLAY_POLLS.fields[:3],
+    T.StructField("items", T.ArrayType(PLAY_ITEM_READ)),
+])
+
 ARTIST_SNAPSHOTS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),

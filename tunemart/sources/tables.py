@@ -25,8 +25,8 @@ def read_raw_plays(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_play_polls(spark: SparkSession, path: str) -> DataFrame:
-    """Landed recently-played payloads, one row per poll."""
-    return spark.read.schema(schemas.PLAY_POLLS).parquet(path)
+    """Landed recently-played payloads, one row per poll (fields the jobs use)."""
+    return spark.read.schema(schemas.PLAY_POLLS_READ).parquet(path)
 
 
 def read_artist_snapshots(spark: SparkSession, path: str) -> DataFrame:
