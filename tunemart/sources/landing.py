@@ -14,7 +14,7 @@ from tunemart import schemas
 _PAYLOAD = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("items", T.ArrayType(schemas.PLAY_ITEM)),
+    T.StructField("items", T.ArrayType(schemas.PLAY_ITEM_READ)),
     T.StructField("load_date", T.DateType()),
 ])
 
@@ -25,7 +25,7 @@ _ALBUM_DOC = T.StructType([f for f in schemas.ALBUM_SNAPSHOTS.fields])
 def read_play_payloads(spark: SparkSession, path: str) -> DataFrame:
     """Recently-played documents landed as JSON, in the ``play_polls`` layout."""
     df = spark.read.schema(_PAYLOAD).option("multiLine", True).json(path)
-    return df.select([f.name for f in schemas.PLAY_POLLS.fields])
+    return df.select([f.name for f in schemas.PLAY_POLLS_READ.fields])
 
 
 def read_artist_documents(spark: SparkSession, path: str) -> DataFrame:
