@@ -41,11 +41,25 @@ def first_load_per_key(
     return picked.select(*out)
 
 
-def unseen_rows(batch: DataFrame, existing: DataFrame, key: str = "time_track_key") -> DataFrame:
+def unseen_rows(batch: DataFrame, existing: DataFrame, key: str = "time_track_key",
+                key_range: tuple | None = None) -> DataFrame:
     """Rows of ``batch`` whose key does not occur (non-null) in ``existing``.
 
     Repeats inside the batch are kept.  Only the key column of ``existing``
-    is read; the anti-join shuffles keys, never whole history rows.
+    is read; the anti-join shuffles keys, never whole history rows.  With
+    ``key_range`` (the batch's least and greatest key, see ``key_bounds``)
+    the stored keys are first restricted to that range; the filter is exact
+    and reaches the Parquet scan, where row-group statistics of key-sorted
+    files skip most of the history.
     """
     seen = existing.select(key).where(F.col(key).isNotNull())
+    if key_range is not None:
+        lo, hi = key_range
+        seen = seen.where(F.col(key).between(lo, hi)) if lo is not None else seen.where(F.lit(False))
     return batch.join(seen, key, "left_anti").select(*batch.columns)
+
+
+def key_bounds(df: DataFrame, key: str = "time_track_key") -> tuple:
+    """Least and greatest non-null key of ``df``: two values reach the driver."""
+    row = df.agg(F.min(key), F.max(key)).first()
+    return row[0], row[1]

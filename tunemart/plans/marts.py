@@ -46,7 +46,7 @@ class Star:
     def write(self, folder: str) -> "Star":
         """Write the marts below ``folder`` (fact partitioned by load date)."""
         return Star(
-            write_table(self.fact, f"{folder}/fact_playlog", ["date_appended"]),
+            write_table(self.fact, f"{folder}/fact_playlog", ["date_appended"], sort_by=["time_track_key"]),
             write_table(self.dim_tracks, f"{folder}/dim_tracks"),
             write_table(self.dim_artists, f"{folder}/dim_artists"),
             write_table(self.dim_albums, f"{folder}/dim_albums"),
@@ -162,7 +162,8 @@ def build_dim_albums(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact_playlog(spark: SparkSession, folder: str) -> DataFrame:
     """Full build of the play fact, written partitioned by load date."""
     fact = build_fact(Inputs.open(spark, folder).raw)
-    return write_table(fact, f"{run_folder(spark, 'fact_playlog')}/fact_playlog", ["date_appended"])
+    return write_table(fact, f"{run_folder(spark, 'fact_playlog')}/fact_playlog", ["date_appended"],
+                       sort_by=["time_track_key"])
 
 
 # ---------------------------------------------------------------- current versions

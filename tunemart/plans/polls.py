@@ -239,7 +239,8 @@ def backfill_raw(inputs: Inputs) -> DataFrame:
 def backfill_raw_from_polls(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the raw table from all landed polls into a new raw folder."""
     rows = backfill_raw(Inputs.open(spark, folder))
-    return write_table(rows, f"{run_folder(spark, 'backfill')}/raw_plays", ["date_appended"], mode="overwrite")
+    return write_table(rows, f"{run_folder(spark, 'backfill')}/raw_plays", ["date_appended"], mode="overwrite",
+                       sort_by=["time_track_key"])
 
 
 _OTHER_RAW = [c for c in WIDE_COLUMNS if c not in ("time_track_key", "date_appended")]
@@ -257,7 +258,8 @@ def dedupe_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     raw = Inputs.open(spark, folder).raw
     out = run_folder(spark, "dedupe_raw")
     write_table(raw.where(F.col("time_track_key").isNull()), f"{out}/quarantine_no_key")
-    return write_table(first_load_per_key(raw), f"{out}/raw_plays", ["date_appended"], mode="overwrite")
+    return write_table(first_load_per_key(raw), f"{out}/raw_plays", ["date_appended"], mode="overwrite",
+                       sort_by=["time_track_key"])
 
 
 LOAD_HIGH_WATER_SQL = """SELECT table_name, high_water, CAST(high_water - INTERVAL 1 DAY AS DATE) AS lookback_cutoff,

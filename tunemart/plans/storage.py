@@ -35,23 +35,32 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def _sorted(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    return df.sortWithinPartitions(*sort_by) if sort_by else df
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back from storage."""
-    writer = clustered(df, partition_by).write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
+                sort_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet and return the table read back from storage.
+
+    ``sort_by`` orders rows inside each file, so row-group statistics on
+    those columns let later range filters skip data.
+    """
+    writer = _sorted(clustered(df, partition_by), sort_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return read_back(df.sparkSession, path, df)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Append ``df`` to a Parquet table; files appear only when the job commits."""
-    writer = clustered(df, partition_by).write.mode("append")
+    writer = _sorted(clustered(df, partition_by), sort_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -60,11 +69,13 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 class VersionedTable:
     """A table stored as committed versions below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = (),
+                 sort_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
         self._head = None
 
     def _commits(self) -> DataFrame:
@@ -96,7 +107,7 @@ class VersionedTable:
         head = self.head()
         version = 0 if head is None else head[0] + 1
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        rows = clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by)
+        rows = _sorted(clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by), self.sort_by)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
