@@ -78,3 +78,30 @@ def test_custom_check(spark):
     bad = df.where(~quality.release_text_valid(F.col("r"), F.col("p")))
     assert {(r.r, r.p) for r in bad.collect()} == {
         ("1999-13", "month"), ("0000", "year"), ("1999-02-29", "day"), (None, "day"), ("1999", "decade")}
+
+
+def test_gated_refresh_writes_and_checks_marts_on_clean_rows(spark, data_dir):
+    import tempfile
+
+    from tunemart.plans.marts import Star, refresh_marts
+
+    clean = _clean(spark, data_dir)
+    out = tempfile.mkdtemp(prefix="marts-")
+    report = refresh_marts(clean, f"{out}/m")
+    assert report.count() == 11 + 11 + 18 and quality.all_passed(report)
+    stored = Star.load(spark, f"{out}/m")
+    assert stored.fact.count() == clean.count()
+    assert stored.as_of().count() == clean.count()
+
+
+def test_failed_source_gate_writes_nothing(spark, data_dir):
+    import os
+    import tempfile
+
+    from tunemart.plans.marts import refresh_marts
+
+    raw = read_raw_plays(spark, f"{data_dir}/sf0.001/raw_plays.parquet")
+    out = tempfile.mkdtemp(prefix="marts-")
+    report = refresh_marts(raw, f"{out}/m")
+    assert report.count() == 11 and not quality.all_passed(report)
+    assert not os.path.exists(f"{out}/m")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart import schemas
 from tunemart.operators import quality, scd2, star
 from tunemart.operators.fact import build_fact
 from tunemart.plans.inputs import Inputs
@@ -37,6 +38,16 @@ class Star:
             scd2.build_dimension(raw, scd2.ALBUMS),
         )
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Star":
+        """The marts as written by ``write`` (for reports over stored marts)."""
+        return cls(
+            spark.read.schema(schemas.FACT_PLAYLOG).parquet(f"{folder}/fact_playlog").select(*schemas.FACT_COLUMNS),
+            spark.read.schema(schemas.DIM_TRACKS).parquet(f"{folder}/dim_tracks"),
+            spark.read.schema(schemas.DIM_ARTISTS).parquet(f"{folder}/dim_artists"),
+            spark.read.schema(schemas.DIM_ALBUMS).parquet(f"{folder}/dim_albums"),
+        )
+
     def as_of(self) -> DataFrame:
         return star.star_as_of(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)
 
