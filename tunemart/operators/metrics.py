@@ -42,9 +42,13 @@ def popularity_over_time(star: DataFrame) -> DataFrame:
     )
 
 
-def plays_in_latest_week(fact: DataFrame) -> DataFrame:
-    """Plays per day from the Monday of the newest play date through that date."""
-    as_of = fact.agg(F.max("played_at")).first()[0]
+def plays_in_latest_week(fact: DataFrame, as_of=None) -> DataFrame:
+    """Plays per day from the Monday of ``as_of``'s week through ``as_of``.
+
+    ``as_of`` defaults to the newest play date (one scalar reaches the driver).
+    """
+    if as_of is None:
+        as_of = fact.agg(F.max("played_at")).first()[0]
     if as_of is None:
         return fact.groupBy("played_at").agg(F.count(F.lit(1)).alias("plays")).where(F.lit(False))
     monday = F.to_date(F.date_trunc("week", F.lit(as_of)))

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_counts(df: DataFrame, key: str, k: int = 10, count_name: str = "plays") -> DataFrame:
-    """The k keys with most rows, ties broken by key ascending, ranked 1..k."""
-    top = (
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-        .orderBy(F.desc(count_name), F.asc(key)).limit(k)
-    )
+def rank_top(counts: DataFrame, key: str, count_name: str, k: int = 10) -> DataFrame:
+    """The k rows with the largest counts, ties by key ascending, ranked 1..k."""
+    top = counts.orderBy(F.desc(count_name), F.asc(key)).limit(k)
     # At most k rows remain, so a single ordered window is cheap here.
     rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(key)))
-    return top.select(rank.alias("rank"), key, count_name)
+    return top.select(rank.alias("rank"), key, F.col(count_name).cast("bigint").alias(count_name))
+
+
+def top_counts(df: DataFrame, key: str, k: int = 10, count_name: str = "plays") -> DataFrame:
+    """The k keys with most rows, ties broken by key ascending, ranked 1..k."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    return rank_top(counts, key, count_name, k)
 
 
 def with_names(top: DataFrame, current: DataFrame, key: str, name: str) -> DataFrame:

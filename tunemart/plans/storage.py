@@ -35,6 +35,22 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def missing_path(exc: Exception) -> bool:
+    """True when a read failed only because the table does not exist yet."""
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table, or an empty one with ``schema`` if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    except Exception as exc:
+        if missing_path(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def _sorted(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
     return df.sortWithinPartitions(*sort_by) if sort_by else df
 
@@ -88,7 +104,7 @@ class VersionedTable:
         try:
             row = self._commits().orderBy(F.desc("version")).first()
         except Exception as exc:  # no commit log yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if missing_path(exc):
                 return None
             raise
         self._head = None if row is None else (row["version"], row["folder"], row["tag"])
