@@ -15,6 +15,7 @@ DAYS = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(6)]
 NAMES = st.one_of(st.none(), st.sampled_from(["a", "B", "b", "é", "a "]))
 POPS = st.one_of(st.none(), st.integers(-1, 101))
 
+# Made-up raw rows for the properties: a few keys, ids, names and days, with NULLs.
 ROWS = st.lists(
     st.fixed_dictionaries({
         "time_track_key": st.one_of(st.none(), st.sampled_from(["k1", "k2", "k3"])),
