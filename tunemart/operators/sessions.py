@@ -9,9 +9,11 @@ timeline is cut into buckets as wide as the gap instead:
    the previous bucket's last instant (an equi-join on bucket - 1).
 2. Inside a bucket, a play belongs to the latest start at or before it.
    Plays before the bucket's first start continue the session open at the
-   end of the earlier buckets; that carry is a running maximum over one row
-   per non-empty bucket.  That summary is bounded by the calendar span
-   (48 rows per day), not by the number of plays.
+   end of the previous bucket.  A bucket without any start continues the
+   one before it, so the carry follows chains of start-less buckets.  The
+   chains are resolved by pointer doubling over one row per non-empty bucket:
+   each round is a hash join, a chain of length L needs log2(L) rounds, and
+   no step gathers the timeline into one task.
 3. Sessions are then a grouped aggregate on their start instant.
 """
 
@@ -20,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.session import ensure_checkpoint_dir
+
 GAP_MINUTES = 30
 
 
@@ -46,11 +50,9 @@ def sessionize(plays: DataFrame, ts: str = "played_ts", key: str = "play_key", g
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = flagged.withColumn("_local_start", F.max("_start").over(running))
 
-    # One row per non-empty bucket: its latest start.  The running maximum
-    # over earlier buckets gives the session still open when a bucket begins.
     bucket_starts = flagged.groupBy("_bucket").agg(F.max("_start").alias("_bucket_start"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = bucket_starts.select("_bucket", F.max("_bucket_start").over(earlier).alias("_carry"))
+    latest = latest_start_through(bucket_starts)
+    carry = latest.select((F.col("_bucket") + 1).alias("_bucket"), F.col("_latest").alias("_carry"))
 
     return (
         local.join(carry, "_bucket", "left")
@@ -59,6 +61,40 @@ def sessionize(plays: DataFrame, ts: str = "played_ts", key: str = "play_key", g
     )
 
 
+def latest_start_through(bucket_starts: DataFrame) -> DataFrame:
+    """For every non-empty bucket, the latest session start in it or before it.
+
+    Input: one row per non-empty bucket with its latest start (NULL when no
+    session starts in it).  A bucket without a start always follows a
+    non-empty bucket (a session cannot skip a whole gap-wide bucket), so
+    following ``bucket - 1`` pointers ends at a bucket with a start.  Each
+    round replaces an unresolved pointer by its target's pointer, doubling
+    the distance covered; the small per-round tables are checkpointed in the
+    shared folder to keep the lineage short.
+    """
+    spark = bucket_starts.sparkSession
+    ensure_checkpoint_dir(spark)
+    state = bucket_starts.select(
+        "_bucket",
+        F.col("_bucket_start").alias("_latest"),
+        F.when(F.col("_bucket_start").isNull(), F.col("_bucket") - 1).alias("_next"),
+    ).checkpoint()
+    while not state.where(F.col("_latest").isNull() & F.col("_next").isNotNull()).isEmpty():
+        target = state.select(
+            F.col("_bucket").alias("_next"), F.col("_latest").alias("_t_latest"), F.col("_next").alias("_t_next"))
+        unresolved = F.col("_latest").isNull()
+        state = (
+            state.join(target, "_next", "left")
+            .select(
+                "_bucket",
+                F.coalesce("_latest", "_t_latest").alias("_latest"),
+                F.when(unresolved & F.col("_t_latest").isNull(), F.col("_t_next")).alias("_next"),
+            )
+            .checkpoint()
+        )
+    return state.select("_bucket", "_latest")
+
+
 def sessions(plays: DataFrame, ts: str = "played_ts", key: str = "play_key", track: str = "track_id",
              gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """One row per session: first and last instant, plays and distinct tracks."""
