@@ -214,3 +214,19 @@ def approx_popularity_quantiles(star: DataFrame, accuracy: int = 10000) -> DataF
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def plays_by_genre(fact: DataFrame, day_genres: DataFrame) -> DataFrame:
+    """Plays and distinct artists per genre of the artist's load-day document.
+
+    A play counts once for each genre its artist's document of that load day
+    lists; plays whose artist has no document that day, or one without
+    genres, count under a NULL genre.  Documents are reduced to one row per
+    (artist, day) first, so the join never multiplies plays.
+    """
+    docs = day_genres.select(
+        "artist_id", F.col("load_date").alias("date_appended"), F.array_distinct("genres").alias("genres"))
+    joined = fact.join(docs, ["artist_id", "date_appended"], "left")
+    tagged = joined.select("artist_id", F.explode_outer("genres").alias("genre"))
+    return tagged.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("artist_id").alias("artists"))

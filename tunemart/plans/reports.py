@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.operators import metrics, quality, ranking, scd2, star
+from tunemart.operators import documents, metrics, quality, ranking, scd2, star
 from tunemart.operators.fact import build_fact
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.marts import (
@@ -175,6 +175,20 @@ def late_arriving_plays(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.load_delay(_fact(spark, folder))
 
 
+GENRE_LISTENING_SQL = f"""WITH f AS {FACT_SQL},
+g AS (SELECT id AS artist_id, load_date, list_distinct(arg_max(genres, fetched_at)) AS genres
+      FROM artist_snapshots GROUP BY id, load_date),
+t AS (SELECT f.artist_id, unnest(CASE WHEN len(g.genres) > 0 THEN g.genres ELSE [NULL] END) AS genre
+      FROM f LEFT JOIN g ON g.artist_id = f.artist_id AND g.load_date = f.date_appended)
+SELECT genre, count(*) AS plays, count(DISTINCT artist_id) AS artists FROM t GROUP BY genre"""
+
+
+def genre_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct artists per genre of the artist's load-day document."""
+    inputs = Inputs.open(spark, folder)
+    return metrics.plays_by_genre(build_fact(inputs.raw), documents.artist_daily_genres(inputs.artists))
+
+
 # ---------------------------------------------------------------- top lists
 def _top_sql(key: str, name: str, dim: str) -> str:
     return f"""WITH c AS (SELECT {key}, count(*) AS plays FROM {FACT_SQL} WHERE {key} IS NOT NULL GROUP BY 1),
