@@ -65,10 +65,20 @@ def star_current(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame,
 
 
 def star_as_of(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame, dim_albums: DataFrame) -> DataFrame:
-    """Every play with the versions valid on its load date."""
-    out = attach_as_of(fact, dim_tracks, TRACKS, ("track_name", "track_length_min", "track_popularity"))
-    out = attach_as_of(out, dim_artists, ARTISTS, ("artist_name", "artist_followers", "artist_popularity"))
-    out = attach_as_of(out, dim_albums, ALBUMS, ("album_name", "album_popularity"))
+    """Every play with the versions valid on its load date.
+
+    The three version lookups all start from the fact's own (id, day) pairs,
+    so the fact is aggregated once per id column and each lookup is joined
+    back on (id, load date).
+    """
+    tracks = version_for_load_day(fact, dim_tracks, TRACKS, ("track_name", "track_length_min", "track_popularity"))
+    artists = version_for_load_day(fact, dim_artists, ARTISTS, ("artist_name", "artist_followers", "artist_popularity"))
+    albums = version_for_load_day(fact, dim_albums, ALBUMS, ("album_name", "album_popularity"))
+    out = (
+        fact.join(tracks, ["track_id", "date_appended"], "left")
+        .join(artists, ["artist_id", "date_appended"], "left")
+        .join(albums, ["album_id", "date_appended"], "left")
+    )
     return out.select(
         "time_track_key", "played_at", "date_appended", "track_id", "track_name", "track_length_min",
         "track_popularity", "artist_id", "artist_name", "artist_followers", "artist_popularity",

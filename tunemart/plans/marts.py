@@ -7,6 +7,7 @@ compares each job with its statement.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +56,17 @@ class Star:
         return star.star_current(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)
 
     def write(self, folder: str) -> "Star":
-        """Write the marts below ``folder`` (fact partitioned by load date)."""
-        return Star(
-            write_table(self.fact, f"{folder}/fact_playlog", ["date_appended"], sort_by=["time_track_key"]),
-            write_table(self.dim_tracks, f"{folder}/dim_tracks"),
-            write_table(self.dim_artists, f"{folder}/dim_artists"),
-            write_table(self.dim_albums, f"{folder}/dim_albums"),
-        )
+        """Write the marts below ``folder`` (fact partitioned by load date).
+
+        The four writes are independent and run as concurrent Spark jobs.
+        """
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fact = pool.submit(write_table, self.fact, f"{folder}/fact_playlog", ["date_appended"],
+                               sort_by=["time_track_key"])
+            dims = [pool.submit(write_table, df, f"{folder}/{name}")
+                    for name, df in (("dim_tracks", self.dim_tracks), ("dim_artists", self.dim_artists),
+                                     ("dim_albums", self.dim_albums))]
+            return Star(fact.result(), *[d.result() for d in dims])
 
 
 # ---------------------------------------------------------------- SQL pieces
