@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -247,8 +247,6 @@ def interval_violations(dim: DataFrame, key: str) -> DataFrame:
     overlaps.  Ends sort before starts at the same date, since intervals are
     half-open.
     """
-    from pyspark.sql import Window
-
     events = dim.select(
         key,
         F.inline(F.array(
