@@ -37,3 +37,19 @@ def test_sessions_match_sequential_scan(spark):
     df = spark.createDataFrame(plays, "play_key string, played_ts timestamp, track_id string")
     got = {tuple(r) for r in sessions(df).select("session_start", "session_end", "plays", "tracks").collect()}
     assert got == _brute_force(plays)
+
+
+def test_streaks_of_consecutive_days(spark):
+    from tunemart.operators.metrics import streaks
+
+    # Made-up play days: runs of 3, 1 and 40 days (a long chain), with gaps between.
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in (0, 1, 2, 5)]
+    days += [dt.date(2024, 4, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(f"k{i}", d, "T") for i, d in enumerate(days)] + [("extra", days[0], "T"), ("nul", None, "T")]
+    fact = spark.createDataFrame(rows, "time_track_key string, played_at date, track_id string")
+    got = {tuple(r) for r in streaks(fact).select("streak_start", "streak_end", "days", "plays").collect()}
+    assert got == {
+        (dt.date(2024, 3, 1), dt.date(2024, 3, 3), 3, 4),
+        (dt.date(2024, 3, 6), dt.date(2024, 3, 6), 1, 1),
+        (dt.date(2024, 4, 1), dt.date(2024, 5, 10), 40, 40),
+    }

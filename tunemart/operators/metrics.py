@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.operators.sessions import latest_start_through
 from tunemart.session import PACIFIC
 
 
@@ -230,3 +231,34 @@ def plays_by_genre(fact: DataFrame, day_genres: DataFrame) -> DataFrame:
     tagged = joined.select("artist_id", F.explode_outer("genres").alias("genre"))
     return tagged.groupBy("genre").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("artist_id").alias("artists"))
+
+
+def streaks(fact: DataFrame) -> DataFrame:
+    """Runs of consecutive play days: first and last day, days and plays.
+
+    A day starts a streak when the day before has no plays.  Every other day
+    belongs to the latest start at or before it; that start is found by
+    pointer doubling over one row per play day (see
+    ``sessions.latest_start_through``), so no step orders all days in one
+    task.
+    """
+    days = (
+        fact.where(F.col("played_at").isNotNull()).groupBy("played_at")
+        .agg(F.count(F.lit(1)).alias("plays"))
+        .withColumn("_bucket", F.unix_date("played_at").cast("bigint"))
+    )
+    previous = days.select((F.col("_bucket") + 1).alias("_bucket"), F.lit(True).alias("_continues"))
+    starts = days.join(previous, "_bucket", "left").select(
+        "_bucket", F.when(F.col("_continues").isNull(), F.col("_bucket")).alias("_bucket_start"))
+    latest = latest_start_through(starts)
+    return (
+        days.join(latest, "_bucket")
+        .groupBy("_latest")
+        .agg(
+            F.min("played_at").alias("streak_start"),
+            F.max("played_at").alias("streak_end"),
+            F.count(F.lit(1)).alias("days"),
+            F.sum("plays").alias("plays"),
+        )
+        .drop("_latest")
+    )

@@ -189,6 +189,17 @@ def genre_listening(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.plays_by_genre(build_fact(inputs.raw), documents.artist_daily_genres(inputs.artists))
 
 
+LISTENING_STREAKS_SQL = f"""WITH d AS (SELECT played_at, count(*) AS plays FROM {FACT_SQL} WHERE played_at IS NOT NULL
+  GROUP BY 1), g AS (SELECT *, played_at - CAST(row_number() OVER (ORDER BY played_at) AS INTEGER) AS grp FROM d)
+SELECT min(played_at) AS streak_start, max(played_at) AS streak_end, count(*) AS days,
+  CAST(sum(plays) AS BIGINT) AS plays FROM g GROUP BY grp"""
+
+
+def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive play days, for a streak tile."""
+    return metrics.streaks(_fact(spark, folder))
+
+
 # ---------------------------------------------------------------- top lists
 def _top_sql(key: str, name: str, dim: str) -> str:
     return f"""WITH c AS (SELECT {key}, count(*) AS plays FROM {FACT_SQL} WHERE {key} IS NOT NULL GROUP BY 1),
