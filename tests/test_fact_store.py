@@ -1,0 +1,33 @@
+from __future__ import annotations
+
+import tempfile
+
+from tests.helpers import d, raw_rows
+from tunemart.streaming.jobs import FactStore
+
+
+def _fact(store):
+    return sorted((r.time_track_key, r.album_id, r.date_appended) for r in store.read().collect())
+
+
+def test_out_of_order_loads_keep_the_earliest(spark):
+    store = FactStore(spark, f"{tempfile.mkdtemp(prefix='fact-')}/fact_playlog")
+    # Made-up batches: k1's re-append (01-05) arrives before its first load (01-04).
+    late_copy = raw_rows(spark, [
+        dict(time_track_key="k1", track_id="T", album_id="B-late", date_appended=d("2024-01-05")),
+        dict(time_track_key="k2", track_id="T", album_id="B", date_appended=d("2024-01-05")),
+    ])
+    first_load = raw_rows(spark, [
+        dict(time_track_key="k1", track_id="T", album_id="B-first", date_appended=d("2024-01-04")),
+        dict(time_track_key="k3", track_id="T", album_id="B", date_appended=d("2024-01-04")),
+        dict(time_track_key=None, track_id="T", album_id="B", date_appended=d("2024-01-04")),
+    ])
+    store.merge(late_copy)
+    assert [r[0] for r in _fact(store)] == ["k1", "k2"]
+    store.merge(first_load)
+    want = [("k1", "B-first", d("2024-01-04")), ("k2", "B", d("2024-01-05")), ("k3", "B", d("2024-01-04"))]
+    assert _fact(store) == want
+    # Replaying either batch changes nothing.
+    store.merge(late_copy)
+    store.merge(first_load)
+    assert _fact(store) == want
