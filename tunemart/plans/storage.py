@@ -51,8 +51,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def _sorted(df: DataFrame, sort_by: Sequence[str]) -> DataFrame:
-    return df.sortWithinPartitions(*sort_by) if sort_by else df
+def _sorted(df: DataFrame, sort_by: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Order rows inside each task by the partition columns, then ``sort_by``.
+
+    A partitioned write needs its input ordered by the partition columns;
+    leading with them satisfies that, so Spark adds no sort of its own that
+    would discard the ``sort_by`` order inside each file.
+    """
+    return df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     ``sort_by`` orders rows inside each file, so row-group statistics on
     those columns let later range filters skip data.
     """
-    writer = _sorted(clustered(df, partition_by), sort_by).write.mode(mode)
+    writer = _sorted(clustered(df, partition_by), sort_by, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -76,7 +82,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
     """Append ``df`` to a Parquet table; files appear only when the job commits."""
-    writer = _sorted(clustered(df, partition_by), sort_by).write.mode("append")
+    writer = _sorted(clustered(df, partition_by), sort_by, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -123,7 +129,8 @@ class VersionedTable:
         head = self.head()
         version = 0 if head is None else head[0] + 1
         folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        rows = _sorted(clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by), self.sort_by)
+        rows = clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by)
+        rows = _sorted(rows, self.sort_by, self.partition_by)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
