@@ -1,0 +1,48 @@
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tunemart.operators import scd2
+from tunemart.plans.incremental import MartFolder
+from tunemart.sources import read_raw_plays
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_in_order_and_late_batches_equal_full_build(spark, data_dir):
+    raw = read_raw_plays(spark, f"{data_dir}/sf0.001/raw_plays.parquet").cache()
+    days = sorted(r[0] for r in raw.select("date_appended").where("date_appended IS NOT NULL").distinct().collect())
+    marts = MartFolder(spark, tempfile.mkdtemp(prefix="history-"))
+    table = marts.dims["dim_tracks"]
+    table.max_closed_folders = 3  # fold closed folders often
+    third = len(days) // 3
+    # In date order: two batches take the open-versions path.
+    marts.refresh_dimension(scd2.TRACKS, raw.where(F.col("date_appended") <= days[third]))
+    marts.refresh_dimension(scd2.TRACKS, raw.where(F.col("date_appended").between(days[third + 1], days[2 * third])))
+    partial = raw.where(F.col("date_appended") <= days[2 * third])
+    assert _rows(table.read()) == _rows(scd2.build_dimension(partial, scd2.TRACKS))
+    # The newest days, then a late batch with days older than some open versions.
+    newest = raw.where(F.col("date_appended") > days[2 * third])
+    marts.refresh_dimension(scd2.TRACKS, newest)
+    late = raw.where(F.col("date_appended") <= days[2 * third]).where(F.dayofmonth("date_appended") % 2 == 0)
+    assert not scd2.late_entities(table.read_open(), late, scd2.TRACKS).isEmpty()
+    marts.refresh_dimension(scd2.TRACKS, late)
+    full = scd2.build_dimension(raw, scd2.TRACKS)
+    assert _rows(table.read()) == _rows(full)
+    assert len(table.head()["closed_folders"]) <= 3
+    # One open version per track.
+    assert table.read_open().groupBy("track_id").count().where("count > 1").count() == 0
+
+
+def test_uncommitted_write_is_invisible(spark, data_dir):
+    raw = read_raw_plays(spark, f"{data_dir}/sf0.001/raw_plays.parquet")
+    marts = MartFolder(spark, tempfile.mkdtemp(prefix="history-"))
+    table = marts.dims["dim_artists"]
+    first = _rows(marts.replace_dimension(scd2.ARTISTS, scd2.build_dimension(raw, scd2.ARTISTS)))
+    # A refresh that died after writing its folders but before committing.
+    table._write(raw.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]), "open")
+    assert _rows(MartFolder(spark, marts.folder).dimension("dim_artists")) == first

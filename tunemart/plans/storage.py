@@ -139,3 +139,90 @@ class VersionedTable:
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         self._head = (version, folder, tag)
         return self.read()
+
+
+_DIM_COMMITS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("open_folder", T.StringType()),
+    T.StructField("closed_folders", T.ArrayType(T.StringType())),
+    T.StructField("tag", T.StringType()),
+])
+
+
+class HistoryTable:
+    """A type-2 history stored as open versions plus append-only closed versions.
+
+    Under loads that arrive in date order only an entity's open version ever
+    changes, so a refresh writes the open set (one row per entity) and the
+    versions it closed, never the whole history.  One commit-log row names
+    the open folder and the list of closed folders, so a refresh becomes
+    visible all at once; a run that dies before its commit leaves the table
+    as it was.  The closed list is folded into one folder when it grows past
+    ``max_closed_folders``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, max_closed_folders: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.max_closed_folders = max_closed_folders
+        self._head = None
+
+    def head(self):
+        """The newest commit row, or None."""
+        if self._head is not None:
+            return self._head
+        try:
+            row = self.spark.read.schema(_DIM_COMMITS).parquet(f"{self.root}/_commits") \
+                .orderBy(F.desc("version")).first()
+        except Exception as exc:
+            if missing_path(exc):
+                return None
+            raise
+        self._head = row
+        return row
+
+    def _read(self, folders) -> DataFrame:
+        names = [f.name for f in self.schema.fields]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*names)
+
+    def read_open(self) -> DataFrame:
+        head = self.head()
+        return self._read([head["open_folder"]] if head else [])
+
+    def read(self) -> DataFrame:
+        head = self.head()
+        if head is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.read_open().unionByName(self._read(list(head["closed_folders"])))
+
+    def _write(self, df: DataFrame, kind: str) -> str:
+        folder = f"{self.root}/{kind}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
+        return folder
+
+    def _commit(self, open_folder: str, closed_folders: list[str], tag: str) -> DataFrame:
+        head = self.head()
+        version = 0 if head is None else head["version"] + 1
+        row = (version, open_folder, closed_folders, tag)
+        self.spark.createDataFrame([row], _DIM_COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_commits")
+        self._head = {"version": version, "open_folder": open_folder, "closed_folders": closed_folders, "tag": tag}
+        return self.read()
+
+    def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
+        """Make ``df`` (a whole history) the table's content."""
+        open_folder = self._write(df.where(F.col("valid_to").isNull()), "open")
+        closed_folder = self._write(df.where(F.col("valid_to").isNotNull()), "closed")
+        return self._commit(open_folder, [closed_folder], tag)
+
+    def extend(self, open_df: DataFrame, newly_closed: DataFrame, tag: str = "") -> DataFrame:
+        """Commit a new open set and add the versions it closed."""
+        head = self.head()
+        closed = list(head["closed_folders"]) if head else []
+        closed.append(self._write(newly_closed, "closed"))
+        if len(closed) > self.max_closed_folders:
+            closed = [self._write(self._read(closed), "closed")]
+        return self._commit(self._write(open_df, "open"), closed, tag)
