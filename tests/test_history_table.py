@@ -33,7 +33,7 @@ def test_in_order_and_late_batches_equal_full_build(spark, data_dir):
     marts.refresh_dimension(scd2.TRACKS, late)
     full = scd2.build_dimension(raw, scd2.TRACKS)
     assert _rows(table.read()) == _rows(full)
-    assert len(table.head()["closed_folders"]) <= 3
+    assert len(table.state().closed_folders) <= 3
     # One open version per track.
     assert table.read_open().groupBy("track_id").count().where("count > 1").count() == 0
 
@@ -43,6 +43,6 @@ def test_uncommitted_write_is_invisible(spark, data_dir):
     marts = MartFolder(spark, tempfile.mkdtemp(prefix="history-"))
     table = marts.dims["dim_artists"]
     first = _rows(marts.replace_dimension(scd2.ARTISTS, scd2.build_dimension(raw, scd2.ARTISTS)))
-    # A refresh that died after writing its folders but before committing.
-    table._write(raw.limit(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields]), "open")
+    # A refresh that died after writing its folder but before committing.
+    table._write(scd2.build_dimension(raw.limit(5), scd2.ARTISTS))
     assert _rows(MartFolder(spark, marts.folder).dimension("dim_artists")) == first

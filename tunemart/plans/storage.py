@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +148,15 @@ _DIM_COMMITS = T.StructType([
     T.StructField("closed_folders", T.ArrayType(T.StringType())),
     T.StructField("tag", T.StringType()),
 ])
+_STATE = "_state"
+
+
+@dataclass(frozen=True)
+class HistoryState:
+    """Which folders hold a history's open and closed versions."""
+
+    open_folder: str | None = None
+    closed_folders: tuple[str, ...] = ()
 
 
 class HistoryTable:
@@ -154,10 +164,14 @@ class HistoryTable:
 
     Under loads that arrive in date order only an entity's open version ever
     changes, so a refresh writes the open set (one row per entity) and the
-    versions it closed, never the whole history.  One commit-log row names
-    the open folder and the list of closed folders, so a refresh becomes
-    visible all at once; a run that dies before its commit leaves the table
-    as it was.  The closed list is folded into one folder when it grows past
+    versions it closed, never the whole history.  Both go to one new folder
+    in a single write, split by a ``_state`` partition column.  A
+    ``HistoryState`` names the folder holding the current open versions and
+    the folders holding closed ones; committing a state (one commit-log row)
+    makes a refresh visible all at once, and a run that dies before its
+    commit leaves the table as it was.  Callers that commit several tables
+    together (the daily replay) keep the states in their own log instead.
+    The closed folders are folded into one when there are more than
     ``max_closed_folders``.
     """
 
@@ -166,63 +180,79 @@ class HistoryTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.max_closed_folders = max_closed_folders
-        self._head = None
+        self._state = None
 
-    def head(self):
-        """The newest commit row, or None."""
-        if self._head is not None:
-            return self._head
+    def state(self) -> HistoryState:
+        """The newest committed state (empty before the first commit)."""
+        if self._state is not None:
+            return self._state
         try:
             row = self.spark.read.schema(_DIM_COMMITS).parquet(f"{self.root}/_commits") \
                 .orderBy(F.desc("version")).first()
         except Exception as exc:
             if missing_path(exc):
-                return None
-            raise
-        self._head = row
-        return row
-
-    def _read(self, folders) -> DataFrame:
+                row = None
+            else:
+                raise
+        self._version = -1 if row is None else row["version"]
+        self._state = HistoryState() if row is None else HistoryState(row["open_folder"], tuple(row["closed_folders"]))
+        return self._state
+
+    def _read(self, folders, state: str) -> DataFrame:
         names = [f.name for f in self.schema.fields]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*names)
-
-    def read_open(self) -> DataFrame:
-        head = self.head()
-        return self._read([head["open_folder"]] if head else [])
-
-    def read(self) -> DataFrame:
-        head = self.head()
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.read_open().unionByName(self._read(list(head["closed_folders"])))
-
-    def _write(self, df: DataFrame, kind: str) -> str:
-        folder = f"{self.root}/{kind}-{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(folder)
+        stored = T.StructType([*self.schema.fields, T.StructField(_STATE, T.StringType())])
+        # One read per folder: each is its own partitioned root.
+        parts = [self.spark.read.schema(stored).parquet(f).where(F.col(_STATE) == state).select(*names)
+                 for f in folders]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def read_open(self, state: HistoryState | None = None) -> DataFrame:
+        state = state or self.state()
+        return self._read([state.open_folder] if state.open_folder else [], "open")
+
+    def read(self, state: HistoryState | None = None) -> DataFrame:
+        state = state or self.state()
+        return self.read_open(state).unionByName(self._read(list(state.closed_folders), "closed"))
+
+    def _write(self, df: DataFrame) -> str:
+        folder = f"{self.root}/part-{uuid.uuid4().hex[:12]}"
+        rows = df.select(*[f.name for f in self.schema.fields]).withColumn(
+            _STATE, F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed")))
+        rows.write.mode("errorifexists").partitionBy(_STATE).parquet(folder)
         return folder
 
-    def _commit(self, open_folder: str, closed_folders: list[str], tag: str) -> DataFrame:
-        head = self.head()
-        version = 0 if head is None else head["version"] + 1
-        row = (version, open_folder, closed_folders, tag)
+    def write_replace(self, df: DataFrame) -> HistoryState:
+        """Write ``df`` (a whole history); returns the state, not yet committed."""
+        folder = self._write(df)
+        return HistoryState(folder, (folder,))
+
+    def write_extend(self, state: HistoryState, open_df: DataFrame, newly_closed: DataFrame) -> HistoryState:
+        """Write a new open set and the versions it closed; returns the new state."""
+        folder = self._write(open_df.unionByName(newly_closed))
+        closed = [*state.closed_folders, folder]
+        if len(closed) > self.max_closed_folders:
+            closed = [self._write(self._read(closed, "closed"))]
+        return HistoryState(folder, tuple(closed))
+
+    def commit(self, state: HistoryState, tag: str = "") -> DataFrame:
+        """Make ``state`` current with one commit-log row."""
+        self.state()
+        self._version += 1
+        row = (self._version, state.open_folder, list(state.closed_folders), tag)
         self.spark.createDataFrame([row], _DIM_COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits")
-        self._head = {"version": version, "open_folder": open_folder, "closed_folders": closed_folders, "tag": tag}
-        return self.read()
+        self._state = state
+        return self.read(state)
 
     def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
         """Make ``df`` (a whole history) the table's content."""
-        open_folder = self._write(df.where(F.col("valid_to").isNull()), "open")
-        closed_folder = self._write(df.where(F.col("valid_to").isNotNull()), "closed")
-        return self._commit(open_folder, [closed_folder], tag)
+        return self.commit(self.write_replace(df), tag)
 
     def extend(self, open_df: DataFrame, newly_closed: DataFrame, tag: str = "") -> DataFrame:
-        """Commit a new open set and add the versions it closed."""
-        head = self.head()
-        closed = list(head["closed_folders"]) if head else []
-        closed.append(self._write(newly_closed, "closed"))
-        if len(closed) > self.max_closed_folders:
-            closed = [self._write(self._read(closed), "closed")]
-        return self._commit(self._write(open_df, "open"), closed, tag)
+        """Commit a new open set (NULL ``valid_to``) and add the versions it closed."""
+        return self.commit(self.write_extend(self.state(), open_df, newly_closed), tag)
