@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from tests.helpers import d, raw_rows
 from tunemart.streaming.jobs import FactStore
 
@@ -10,8 +12,9 @@ def _fact(store):
     return sorted((r.time_track_key, r.album_id, r.date_appended) for r in store.read().collect())
 
 
-def test_out_of_order_loads_keep_the_earliest(spark):
-    store = FactStore(spark, f"{tempfile.mkdtemp(prefix='fact-')}/fact_playlog")
+@pytest.mark.parametrize("max_segments", [16, 1])
+def test_out_of_order_loads_keep_the_earliest(spark, max_segments):
+    store = FactStore(spark, f"{tempfile.mkdtemp(prefix='fact-')}/fact_playlog", max_segments=max_segments)
     # Made-up batches: k1's re-append (01-05) arrives before its first load (01-04).
     late_copy = raw_rows(spark, [
         dict(time_track_key="k1", track_id="T", album_id="B-late", date_appended=d("2024-01-05")),
@@ -31,3 +34,5 @@ def test_out_of_order_loads_keep_the_earliest(spark):
     store.merge(late_copy)
     store.merge(first_load)
     assert _fact(store) == want
+    # A fresh reader sees the committed state.
+    assert _fact(FactStore(spark, store.root)) == want
