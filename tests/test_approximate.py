@@ -62,3 +62,21 @@ def test_approx_top_tracks_bounds(spark, data_dir):
             assert track not in got
     for track, est in got.items():
         assert abs(est - counts[track]) <= 0.01 * counts[track]
+
+
+def test_heavy_hitters_with_small_summaries(spark):
+    import random
+
+    from tunemart.operators.ranking import approx_top
+
+    # Made-up skewed plays: one hit, a few popular songs and a long tail.
+    rng = random.Random(3)
+    ids = ["hit"] * 3000 + [f"pop{i}" for i in range(12) for _ in range(300 - 10 * i)]
+    ids += [f"tail{rng.randint(0, 4000)}" for _ in range(6000)] + [None] * 50
+    rng.shuffle(ids)
+    df = spark.createDataFrame([(i,) for i in ids], "track_id string").repartition(6)
+    counts = Counter(i for i in ids if i is not None)
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    for capacity in (100, 10000, 3):  # certified from small summaries, exact summaries, and the fallback
+        got = [(r.track_id, int(r.est_plays)) for r in approx_top(df, "track_id", 10, capacity).collect()]
+        assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == want
