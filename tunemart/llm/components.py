@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _digest(stars: DataFrame) -> tuple:
     return tuple(stars.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0 to n - 1 with links a[i] to b[i], the smallest node reachable from each."""
+    roots = np.arange(n)
+    while True:
+        least = np.minimum(roots[a], roots[b])
+        lowered = roots.copy()
+        np.minimum.at(lowered, a, least)
+        np.minimum.at(lowered, b, least)
+        lowered = lowered[lowered]
+        if (lowered == roots).all():
+            return roots
+        roots = lowered

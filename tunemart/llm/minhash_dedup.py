@@ -11,11 +11,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.components import connected_components
+from tunemart.llm.components import connected_components, local_roots
 from tunemart.llm.shared import saved
 from tunemart.llm.text import IS_SPACE, LOWER, Texts, list_array, mix, text_blocks, windows
 
@@ -26,8 +27,10 @@ MIN_PERCENT = 85
 BANDS = 26
 BAND_ROWS = 6
 
-# About so many members of a bucket are compared with all its other components in one round.
-PIVOTS = 64
+# A crowded bucket is compared in blocks of about so many sets, each pair of blocks in one place.
+BLOCK = 250
+# About so many bucket members are handed to a task at once.
+BUNDLE = 1_000
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -102,6 +105,40 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.select(["a", "b"]).filter(pa.array(linked))
 
 
+def _overlaps(members: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The number of common members of every two sets, a slice of the shared members at a time."""
+    n = len(first) - 1
+    owner = np.repeat(np.arange(n), np.diff(first))
+    _, column, counts = np.unique(members, return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    owner, column = owner[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        chosen = slice(*np.searchsorted(column, [start, start + 4096]))
+        present = np.zeros((n, 4096), np.float32)
+        present[owner[chosen], column[chosen] - start] = 1
+        common += present @ present.T
+    return common.astype(np.int64)
+
+
+def _ties(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare the sets in each bucket of a bundle; tie each to one that it is newly connected with."""
+    found = []
+    for _, bucket in rows.groupby(["band", "share_a", "share_b"], sort=False):
+        if bucket.component.nunique() < 2:
+            continue
+        column = pa.array(bucket.text, pa.string())
+        (_, texts), = text_blocks([pa.RecordBatch.from_arrays([column], ["text"])], "text", 1 << 62)
+        members, first = shingle_sets(texts)
+        common, sizes = _overlaps(members, first), np.diff(first)
+        a, b = np.nonzero(np.triu(100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common), 1))
+        ids, roots = bucket.set_id.to_numpy(), local_roots(len(bucket), a, b)
+        found.append(pd.DataFrame({"a": ids, "b": ids[roots]})[ids != ids[roots]])
+    return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of 0.85 or more.
 
@@ -113,11 +150,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Equal sets are folded into one representative first, so thousands of copies
     cost one comparison.  Each representative is compared with the smallest one
-    it shares a band with.  Where a band's bucket then still holds several
-    components, the members outside its largest one are compared with all others,
-    a bounded number of them per round, until no pair between components is left.
-    A large group of near copies is so joined up without listing its pairs, and
-    no link between components is lost.
+    of every band's bucket it is in.  Where a bucket then still holds several
+    components, all its sets are compared in blocks, spread over tasks that
+    return one tie per set, never the pairs.  So no link between components is
+    lost, and only buckets of sets that are alike without being linked cost more
+    than their size.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     signatures = saved(
@@ -131,40 +168,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = in_bands.groupBy("band").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot")).where("size > 1")
     members = saved(in_bands.join(saved(buckets, "buckets"), "band"), "members")
     wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
-    texts = saved(docs.join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    texts = saved(docs.join(wanted.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+
+    pairs = saved(members.where("set_id > pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
+    left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
+    both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+    links = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint"), "links")
 
-    tested = saved(members.where("set_id > pivot").groupBy(F.col("set_id").alias("b")).agg(F.min("pivot").alias("a")).select("a", "b"), "pairs")
-    links = _linked(tested, texts)
     found = connected_components(links)
-    members = members.select("band", "set_id", "n_shingles")
-    while True:
-        placed = members.join(found, F.col("set_id") == F.col("id"), "left").select(
-            "band", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
-        parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.min("set_id").alias("least"))
-        open_buckets = saved(
-            parts.groupBy("band").agg(
-                F.max(F.struct("n", "component")).alias("main"), F.min(F.struct("n", "least")).alias("next"),
-                F.count("*").alias("parts"), F.ceil((F.sum("n") - F.max("n")) / PIVOTS).alias("shares"))
-            .where("parts > 1").select("band", "shares", F.col("main.component").alias("main"), F.col("next.least").alias("next")),
-            "open-buckets")
-        if open_buckets.isEmpty():
-            break
-        share = "pmod(xxhash64({}), shares)"
-        members = saved(
-            placed.join(open_buckets, "band")
-            .withColumn("is_pivot", F.expr(f"component <> main and {share.format('set_id')} = {share.format('next')} or set_id = next")), "open-members")
-        x, y = members.where("is_pivot").alias("x"), members.alias("y")
-        comparable = f"""x.band = y.band and x.component <> y.component
-            and 100 * least(x.n_shingles, y.n_shingles) >= {MIN_PERCENT} * greatest(x.n_shingles, y.n_shingles)"""
-        pairs = x.join(y, F.expr(comparable)).select(
-            F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(pairs)
-        more = _linked(pairs, texts)
-        if not more.isEmpty():
-            links = links.union(more)
-            found = connected_components(links)
-        members = members.where("not is_pivot and shares > 1").select("band", "set_id", "n_shingles")
+    placed = members.where("size > 2").join(found, F.col("set_id") == F.col("id"), "left").select(
+        "band", "size", "set_id", F.coalesce("component", "set_id").alias("component"))
+    unsettled = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
+    blocks = (
+        placed.join(saved(unsettled, "unsettled-buckets"), "band")
+        .withColumn("shares", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("share", F.pmod(F.xxhash64("set_id"), "shares").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .select("set_id", "component", "band", F.least("share", "other").alias("share_a"), F.greatest("share", "other").alias("share_b")))
+    blocks = saved(blocks, "unsettled-members")
+    bundle = F.pmod(F.xxhash64("band", "share_a", "share_b"), F.lit(blocks.count() // BUNDLE + 1)).alias("bundle")
+    compared = blocks.join(texts.withColumnRenamed("doc_id", "set_id").hint("merge"), "set_id").select("*", bundle)
+    more = saved(compared.groupBy("bundle").applyInPandas(_ties, "a bigint, b bigint"), "more-links")
+    found = connected_components(links.union(more))
 
     grouped = sets.join(found, F.col("set_id") == F.col("id"), "left").select(*digest, F.coalesce("component", "set_id").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
@@ -174,8 +198,3 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
 
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint"), "links")
