@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.components import connected_components
+from tunemart.llm.components import connected_components, local_roots
 from tunemart.llm.shared import saved
 from tunemart.llm.text import list_array, mix
 
@@ -31,9 +31,9 @@ PROBES = 6
 SCALE = 1.0
 
 # A bucket is compared in blocks of about so many vectors, each pair of blocks in one place.
-BLOCK = 1_000
+BLOCK = 500
 # About so many bucket entries are handed to a task at once.
-BUNDLE = 20_000
+BUNDLE = 4_000
 
 
 def nearest_e8(points: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ def _meets(x: np.ndarray, y: np.ndarray, homes: np.ndarray, probes: np.ndarray)
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Count the links within the buckets of a bundle, and tie each vector to the smallest id it is linked with.
+    """Count the links within the buckets of a bundle, and tie each vector to one it is connected with there.
 
     Two vectors may meet in several buckets; the pair counts in the smallest
     bucket of the first table in which it meets.
@@ -132,7 +132,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     ids, at_home, share = rows.vec_id.to_numpy(), rows.at_home.to_numpy(), rows.share.to_numpy()
     between = (rows.share_a != rows.share_b).to_numpy()
     cell = rows.cell.to_numpy()
-    counts, least = np.zeros(len(rows), np.int64), ids.copy()
+    counts, pairs = np.zeros(len(rows), np.int64), [np.zeros((2, 0), np.int64)]
     sizes = rows.unit.map(len).to_numpy()
     for size in np.unique(sizes):
         members = np.flatnonzero(sizes == size)
@@ -160,10 +160,10 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
             a, b = members[x[here]], members[y[here]]
             np.add.at(counts, a, 1)
             np.add.at(counts, b, 1)
-            np.minimum.at(least, a, ids[b])
-            np.minimum.at(least, b, ids[a])
+            pairs.append(np.stack([a, b]))
+    roots = local_roots(len(rows), *np.concatenate(pairs, axis=1))
     found = counts > 0
-    return pd.DataFrame({"vec_id": ids[found], "links": counts[found], "least": least[found]})
+    return pd.DataFrame({"vec_id": ids[found], "links": counts[found], "tied_to": ids[roots[found]]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
@@ -194,8 +194,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     placed = saved(placed, "cell-entries")
     bundles = max(1, placed.count() // BUNDLE)
     bundled = placed.join(hashed, "vec_id").withColumn("bundle", F.pmod(F.xxhash64("cell", "share_a", "share_b"), F.lit(bundles)))
-    links = saved(bundled.groupBy("bundle").applyInPandas(_links, "vec_id bigint, links bigint, least bigint"), "vector-links")
-    found = connected_components(links.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
+    links = saved(bundled.groupBy("bundle").applyInPandas(_links, "vec_id bigint, links bigint, tied_to bigint"), "vector-links")
+    found = connected_components(links.select(F.col("vec_id").alias("a"), F.col("tied_to").alias("b")))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     return (
         vectors.select("vec_id").join(counts, "vec_id", "left").join(found.withColumnRenamed("id", "vec_id"), "vec_id", "left")
