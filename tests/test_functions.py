@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tunemart.functions import columns
+from tunemart.operators.quality import release_text_valid
 from tunemart.functions import length_minutes, local_date, play_instant, play_key, release_day
 
 # Played-at text, expected key for track "X" and Pacific date.
@@ -57,3 +59,15 @@ def test_release_day(spark):
     df = spark.createDataFrame(cases, "t string, want date")
     got = df.select("want", release_day(F.col("t")).alias("got")).collect()
     assert all(r.want == r.got for r in got)
+
+
+def test_play_key_far_from_today(spark):
+    instants = ["9999-12-31T23:59:59.999999Z", "1969-12-31T23:59:58.250Z", "1970-01-01T00:00:00Z"]
+    df = spark.createDataFrame([(i,) for i in instants], "played_at string")
+    keys = [r[0] for r in df.select(columns.play_key(columns.play_instant(F.col("played_at")), F.lit("X"))).collect()]
+    assert keys == ["253402300799999999X", "-225X", "00X"]
+
+
+def test_release_text_with_a_line_break_is_invalid(spark):
+    df = spark.createDataFrame([("1999\n", "year"), ("1999-07\n", "month"), ("1999", "year")], "text string, precision string")
+    assert [r[0] for r in df.select(release_text_valid(F.col("text"), F.col("precision"))).collect()] == [False, False, True]

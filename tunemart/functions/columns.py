@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tunemart.session import PACIFIC
 
 # ISO-8601 UTC text with 0, 3 or 6 fraction digits, e.g. 2024-06-02T17:56:36.042Z
-PLAYED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3}|\.[0-9]{6})?Z$"
+PLAYED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3}|\.[0-9]{6})?Z\z"
 _PLAYED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # Key of the URL inside an ``external_urls`` map.
@@ -39,9 +39,8 @@ def play_key(instant: Column, track_id: Column) -> Column:
     A whole second keeps a single ``0``: 08:00:00.120 gives ``...12`` and
     08:00:00 gives ``...0``.  NULL when the instant or the id is NULL.
     """
-    micros = F.unix_micros(instant)
-    seconds = F.floor(micros / 1_000_000).cast("bigint")
-    fraction = F.lpad((micros - seconds * 1_000_000).cast("string"), 6, "0")
+    seconds = F.unix_seconds(instant)
+    fraction = F.lpad(F.pmod(F.unix_micros(instant), F.lit(1_000_000)).cast("string"), 6, "0")
     trimmed = F.regexp_replace(fraction, "0+$", "")
     digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
     return F.concat(seconds.cast("string"), digits, track_id)

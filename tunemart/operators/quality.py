@@ -212,9 +212,9 @@ def repeated_keys(raw: DataFrame, key: str = "time_track_key", date_col: str = "
     )
 
 
-_YEAR = r"^[0-9]{4}$"
-_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_YEAR = r"^[0-9]{4}\z"
+_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def release_text_valid(text: Column, precision: Column) -> Column:

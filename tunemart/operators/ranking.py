@@ -7,10 +7,8 @@ plays collapse inside each task before the shuffle; the ordered limit runs as
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def rank_top(counts: DataFrame, key: str, count_name: str, k: int = 10) -> DataFrame:
@@ -51,60 +49,15 @@ def top_per_group(df: DataFrame, group: str, key: str, k: int = 10, count_name:
     )
 
 
-def _misra_gries(key: str, capacity: int):
-    """Per-task heavy-hitter summary: at most ``capacity`` counters.
+def approx_top(df: DataFrame, key: str, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """The k keys with most rows and their estimated counts, from one pass.
 
-    Arrow batches are folded in one at a time; when more than ``capacity``
-    keys hold counters, the (capacity+1)-th largest count is subtracted from
-    all and non-positive counters are dropped.  Any key with more than
-    n / (capacity + 1) of the task's n rows keeps a counter.
+    Every task keeps a frequent-items sketch of at most ``tracked`` keys, and
+    the sketches are merged.  Counts are exact up to about 100,000 different
+    keys; beyond that they are off by at most about 3.5 / ``tracked`` of all rows.
     """
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pd.concat([counts, pdf[key].dropna().value_counts()]).groupby(level=0).sum()
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({key: counts.index.astype(object), "counter": counts.values.astype("int64")})
-    return summarize
-
-
-def approx_top(df: DataFrame, key: str, k: int = 10, capacity: int = 10000) -> DataFrame:
-    """The k keys with most rows and their counts, with bounded memory per task.
-
-    1. Every task folds its rows into a Misra-Gries summary of at most
-       ``capacity`` counters (pandas inside ``mapInPandas``), so task memory
-       does not grow with the number of distinct keys.
-    2. Summaries are merged by key; the ``capacity`` largest merged counters
-       are the candidates.  Every key with more than n / (capacity + 1) of
-       all n rows is among them.
-    3. The candidates (at most ``capacity`` keys, so broadcasting them is
-       bounded) are counted exactly in a second scan.
-    4. If the k-th exact count exceeds n / (capacity + 1), no other key can
-       reach the top k and the list is exact; otherwise the job falls back
-       to counting every key.
-    """
-    rows = df.select(key).where(F.col(key).isNotNull())
-    summary_schema = T.StructType([T.StructField(key, rows.schema[key].dataType), T.StructField("counter", T.LongType())])
-    summaries = rows.mapInPandas(_misra_gries(key, capacity), summary_schema)
-    candidates = (
-        summaries.groupBy(key).agg(F.sum("counter").alias("counter"))
-        .orderBy(F.desc("counter"), F.asc(key)).limit(capacity).select(key)
-    )
-    exact = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("est_plays"))
-    top = exact.orderBy(F.desc("est_plays"), F.asc(key)).limit(k).cache()
-    stats = top.agg(F.count(F.lit(1)), F.min("est_plays")).first()
-    total = rows.count()
-    if stats[0] == k and stats[1] * (capacity + 1) > total:
-        return top.select(key, F.col("est_plays").cast("double").alias("est_plays"))
-    top.unpersist()
-    counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("est_plays"))
-    return (
-        counted.orderBy(F.desc("est_plays"), F.asc(key)).limit(k)
-        .select(key, F.col("est_plays").cast("double").alias("est_plays"))
-    )
+    top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").cast("double").alias("est_plays"))
 
 
 def most_recent(df: DataFrame, ts: str, tie: str, n: int) -> DataFrame:

@@ -4,13 +4,11 @@ Sessionizing one timeline is a prefix computation, which a plain
 ``Window.orderBy(ts)`` would run in a single task over every play.  Here the
 timeline is cut into buckets as wide as the gap instead:
 
-1. A play's predecessor within the gap lies in its own bucket or the one
-   before, so "starts a session" needs only a window inside the bucket plus
-   the previous bucket's last instant (an equi-join on bucket - 1).
-2. Inside a bucket, a play belongs to the latest start at or before it.
-   Plays before the bucket's first start continue the session open at the
-   end of the previous bucket.  A bucket without any start continues the
-   one before it, so the carry follows chains of start-less buckets.  The
+1. Two plays of one bucket are never more than the gap apart, so only a
+   bucket's first play can start a session: when the bucket before is empty
+   or its last play is too far back.  One aggregate (least and greatest
+   instant per bucket) tells, however many plays a bucket holds.
+2. A bucket without a start continues the session of the one before it.  The
    chains are resolved by pointer doubling over one row per non-empty bucket:
    each round is a hash join, a chain of length L needs log2(L) rounds, and
    no step gathers the timeline into one task.
@@ -19,7 +17,7 @@ timeline is cut into buckets as wide as the gap instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.session import ensure_checkpoint_dir
@@ -27,38 +25,21 @@ from tunemart.session import ensure_checkpoint_dir
 GAP_MINUTES = 30
 
 
-def sessionize(plays: DataFrame, ts: str = "played_ts", key: str = "play_key", gap_minutes: int = GAP_MINUTES) -> DataFrame:
+def sessionize(plays: DataFrame, ts: str = "played_ts", gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """Add ``session_start`` to every play.
 
     A play starts a session when it is the first play or comes more than
     ``gap_minutes`` after the previous play; exactly the gap continues it.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    timed = plays.withColumn("_us", F.unix_micros(F.col(ts))).withColumn("_bucket", F.floor(F.col("_us") / gap_us))
-
-    last_in_bucket = timed.groupBy("_bucket").agg(F.max("_us").alias("_bucket_last"))
-    previous_bucket = last_in_bucket.select(
-        (F.col("_bucket") + 1).alias("_bucket"), F.col("_bucket_last").alias("_prev_bucket_last"),
-    )
-    in_bucket = Window.partitionBy("_bucket").orderBy("_us", key)
-    flagged = (
-        timed.join(previous_bucket, "_bucket", "left")
-        .withColumn("_prev", F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_bucket_last")))
-        .withColumn("_start", F.when(F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") > gap_us), F.col("_us")))
-    )
-
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = flagged.withColumn("_local_start", F.max("_start").over(running))
-
-    bucket_starts = flagged.groupBy("_bucket").agg(F.max("_start").alias("_bucket_start"))
-    latest = latest_start_through(bucket_starts)
-    carry = latest.select((F.col("_bucket") + 1).alias("_bucket"), F.col("_latest").alias("_carry"))
-
-    return (
-        local.join(carry, "_bucket", "left")
-        .withColumn("session_start", F.timestamp_micros(F.coalesce("_local_start", "_carry")))
-        .drop("_us", "_bucket", "_prev_bucket_last", "_prev", "_start", "_local_start", "_carry")
-    )
+    bucket = F.floor(F.unix_micros(F.col(ts)) / gap_us)
+    edges = plays.where(F.col(ts).isNotNull()).groupBy(bucket.alias("_bucket")).agg(
+        F.min(F.unix_micros(F.col(ts))).alias("_first"), F.max(F.unix_micros(F.col(ts))).alias("_last"))
+    before = edges.select((F.col("_bucket") + 1).alias("_bucket"), F.col("_last").alias("_before"))
+    starts = edges.join(before, "_bucket", "left").select(
+        "_bucket", F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") > gap_us), F.col("_first")).alias("_bucket_start"))
+    latest = latest_start_through(starts).select("_bucket", F.timestamp_micros("_latest").alias("session_start"))
+    return plays.withColumn("_bucket", bucket).join(latest, "_bucket", "left").drop("_bucket")
 
 
 def latest_start_through(bucket_starts: DataFrame) -> DataFrame:
@@ -95,11 +76,11 @@ def latest_start_through(bucket_starts: DataFrame) -> DataFrame:
     return state.select("_bucket", "_latest")
 
 
-def sessions(plays: DataFrame, ts: str = "played_ts", key: str = "play_key", track: str = "track_id",
+def sessions(plays: DataFrame, ts: str = "played_ts", track: str = "track_id",
              gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """One row per session: first and last instant, plays and distinct tracks."""
     return (
-        sessionize(plays, ts, key, gap_minutes).groupBy("session_start")
+        sessionize(plays, ts, gap_minutes).groupBy("session_start")
         .agg(
             F.max(ts).alias("session_end"),
             F.count(F.lit(1)).alias("plays"),

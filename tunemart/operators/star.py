@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from tunemart.operators.scd2 import ALBUMS, ARTISTS, TRACKS, DimensionSpec, current_versions
 
+AS_OF_COLUMNS = (
+    "time_track_key", "played_at", "date_appended", "track_id", "track_name", "track_length_min",
+    "track_popularity", "artist_id", "artist_name", "artist_followers", "artist_popularity",
+    "album_id", "album_name", "album_popularity",
+)
+
+
 def attach_current(fact: DataFrame, dim: DataFrame, spec: DimensionSpec, attributes) -> DataFrame:
     """Left-join each play to the open version of its entity."""
     current = current_versions(dim, spec).select(spec.key, *attributes)
@@ -52,6 +59,17 @@ def attach_as_of(fact: DataFrame, dim: DataFrame, spec: DimensionSpec, attribute
     return fact.join(version_for_load_day(fact, dim, spec, attributes), [spec.key, "date_appended"], "left")
 
 
+def attach_load_day(fact: DataFrame, dim: DataFrame, spec: DimensionSpec, attributes) -> DataFrame:
+    """Left-join each play to the version that begins on its load date.
+
+    Within marts built from the same raw rows every load day of an entity has
+    its own version, so the version valid on a play's load date begins on it
+    and the match is plain equality.
+    """
+    versions = dim.select(spec.key, F.col("valid_from").alias("date_appended"), *attributes)
+    return fact.join(versions, [spec.key, "date_appended"], "left")
+
+
 def star_current(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame, dim_albums: DataFrame) -> DataFrame:
     """Every play with today's names and popularity of its track, artist and album."""
     out = attach_current(fact, dim_tracks, TRACKS, ("track_name", "track_popularity"))
@@ -64,6 +82,13 @@ def star_current(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame,
     )
 
 
+def star_on_load_day(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame, dim_albums: DataFrame) -> DataFrame:
+    """``star_as_of`` for marts built from the same raw rows."""
+    out = attach_load_day(fact, dim_tracks, TRACKS, ("track_name", "track_length_min", "track_popularity"))
+    out = attach_load_day(out, dim_artists, ARTISTS, ("artist_name", "artist_followers", "artist_popularity"))
+    return attach_load_day(out, dim_albums, ALBUMS, ("album_name", "album_popularity")).select(*AS_OF_COLUMNS)
+
+
 def star_as_of(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame, dim_albums: DataFrame) -> DataFrame:
     """Every play with the versions valid on its load date.
 
@@ -79,8 +104,4 @@ def star_as_of(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame, d
         .join(artists, ["artist_id", "date_appended"], "left")
         .join(albums, ["album_id", "date_appended"], "left")
     )
-    return out.select(
-        "time_track_key", "played_at", "date_appended", "track_id", "track_name", "track_length_min",
-        "track_popularity", "artist_id", "artist_name", "artist_followers", "artist_popularity",
-        "album_id", "album_name", "album_popularity",
-    )
+    return out.select(*AS_OF_COLUMNS)

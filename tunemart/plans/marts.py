@@ -50,7 +50,12 @@ class Star:
         )
 
     def as_of(self) -> DataFrame:
-        return star.star_as_of(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)
+        """Every play with the attributes valid on its load date."""
+        return star.star_on_load_day(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)
+
+    def tracks_as_of(self) -> DataFrame:
+        """Every play with the track attributes valid on its load date."""
+        return star.attach_load_day(self.fact, self.dim_tracks, scd2.TRACKS, ("track_length_min", "track_popularity"))
 
     def current(self) -> DataFrame:
         return star.star_current(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)

@@ -53,7 +53,7 @@ TOTAL_LISTENING_TIME_SQL = f"""SELECT count(track_length_min) AS plays, {_MINUTE
 
 def total_listening_time(spark: SparkSession, folder: str) -> DataFrame:
     """Total listening time, each play counted at the load-time track length."""
-    return metrics.total_listening_time(_star(spark, folder).as_of())
+    return metrics.total_listening_time(_star(spark, folder).tracks_as_of())
 
 
 LIFETIME_SUMMARY_SQL = f"""SELECT count(*) AS plays, count(DISTINCT track_id) AS unique_tracks,
@@ -65,7 +65,7 @@ FROM {STAR_AS_OF_SQL}"""
 
 def lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All lifetime tiles in one row."""
-    return metrics.lifetime_summary(_star(spark, folder).as_of())
+    return metrics.lifetime_summary(_star(spark, folder).tracks_as_of())
 
 
 # ---------------------------------------------------------------- series
@@ -75,7 +75,7 @@ FROM {STAR_AS_OF_SQL} WHERE played_at IS NOT NULL GROUP BY played_at"""
 
 def popularity_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Play-weighted mean popularity of the songs played each day."""
-    return metrics.popularity_over_time(_star(spark, folder).as_of())
+    return metrics.popularity_over_time(_star(spark, folder).tracks_as_of())
 
 
 PLAYS_IN_LATEST_WEEK_SQL = f"""WITH f AS {FACT_SQL}, m AS (SELECT max(played_at) AS as_of FROM f)
@@ -95,7 +95,7 @@ FROM {STAR_AS_OF_SQL} WHERE played_at IS NOT NULL GROUP BY played_at"""
 
 def daily_listening(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, distinct songs and artists, and minutes per play day."""
-    return metrics.daily_listening(_star(spark, folder).as_of())
+    return metrics.daily_listening(_star(spark, folder).tracks_as_of())
 
 
 MONTHLY_LISTENING_SQL = f"""WITH s AS (SELECT * FROM {STAR_AS_OF_SQL} WHERE played_at IS NOT NULL),
@@ -109,7 +109,7 @@ SELECT agg.*, (SELECT count(*) FROM firsts WHERE firsts.month = agg.month) AS ne
 def monthly_listening(spark: SparkSession, folder: str) -> DataFrame:
     """Per calendar month: plays, songs, artists, minutes and songs heard first."""
     s = _star(spark, folder)
-    return metrics.monthly_listening(s.as_of(), s.fact)
+    return metrics.monthly_listening(s.tracks_as_of(), s.fact)
 
 
 NEW_TRACKS_PER_DAY_SQL = f"""WITH f AS (SELECT * FROM {FACT_SQL} WHERE played_at IS NOT NULL),
@@ -162,7 +162,7 @@ ALBUM_RELEASE_YEARS_SQL = f"""SELECT CAST(year(album_release_date) AS INTEGER) A
 def album_release_years(spark: SparkSession, folder: str) -> DataFrame:
     """Plays by release year of the album version valid at load time."""
     s = _star(spark, folder)
-    with_album = star.attach_as_of(s.fact, s.dim_albums, scd2.ALBUMS, ("album_release_date",))
+    with_album = star.attach_load_day(s.fact, s.dim_albums, scd2.ALBUMS, ("album_release_date",))
     return metrics.release_years(with_album)
 
 
@@ -255,11 +255,11 @@ def approx_unique_tracks_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_popularity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: approximate median and 90th percentile of played-song popularity."""
-    return metrics.approx_popularity_quantiles(_star(spark, folder).as_of())
+    return metrics.approx_popularity_quantiles(_star(spark, folder).tracks_as_of())
 
 
 def approx_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most played songs from one aggregation pass."""
+    """The ten most played songs from one aggregation pass with bounded memory."""
     return ranking.approx_top(_fact(spark, folder), "track_id", 10)
 
 
