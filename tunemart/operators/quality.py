@@ -98,14 +98,19 @@ def check_custom(df: DataFrame, col: str, violates: Callable[[Column], Column])
 
 def check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
     """One row per check: table, column, check name, failures and passed."""
+    return counted_check_report(df, table_name, checks).drop("rows_checked")
+
+
+def counted_check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
+    """``check_report`` with the number of rows in the checked table, ``rows_checked``."""
     parts = []
     row_checks = [c for c in checks if c.check not in ("unique", "relationship")]
     if row_checks:
         counts = df.agg(*[
             F.count_if(F.coalesce(_predicate(c)(F.col(c.column)), F.lit(False))).alias(f"_c{i}")
             for i, c in enumerate(row_checks)
-        ])
-        parts.append(counts.select(F.inline(F.array(*[
+        ], F.count(F.lit(1)).alias("_rows"))
+        parts.append(counts.select("_rows", F.inline(F.array(*[
             F.struct(F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"),
                      F.col(f"_c{i}").alias("failures"))
             for i, c in enumerate(row_checks)
@@ -118,12 +123,14 @@ def check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
         else:
             continue
         parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"), "failures"))
+            F.lit(None).cast("bigint").alias("_rows"), F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"), "failures"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report.select(
-        F.lit(table_name).alias("table_name"), "column_name", "check_name",
+    # The report has one row per check, so this window is tiny.
+    rows = F.max("_rows").over(Window.partitionBy("table_name")).alias("rows_checked")
+    return report.withColumn("table_name", F.lit(table_name)).select(
+        "table_name", "column_name", "check_name", rows,
         F.col("failures").cast("bigint").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
@@ -152,16 +159,22 @@ def play_table_checks() -> list[Check]:
 def mart_check_report(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame,
                       dim_albums: DataFrame) -> DataFrame:
     """The eighteen checks of the star schema."""
+    return counted_mart_check_report(fact, dim_tracks, dim_artists, dim_albums).drop("rows_checked")
+
+
+def counted_mart_check_report(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataFrame,
+                              dim_albums: DataFrame) -> DataFrame:
+    """``mart_check_report`` with the number of rows in each mart, ``rows_checked``."""
     reports = [
-        check_report(dim_artists, "dim_artists", [
+        counted_check_report(dim_artists, "dim_artists", [
             Check("artist_id", "not_null"), Check("artist_popularity", "between_0_100")]),
-        check_report(dim_albums, "dim_albums", [
+        counted_check_report(dim_albums, "dim_albums", [
             Check("album_id", "not_null"), Check("album_popularity", "between_0_100"),
             Check("album_total_tracks", "non_negative")]),
-        check_report(dim_tracks, "dim_tracks", [
+        counted_check_report(dim_tracks, "dim_tracks", [
             Check("track_id", "not_null"), Check("track_popularity", "between_0_100"),
             Check("track_length_min", "non_negative")]),
-        check_report(fact, "fact_playlog", [
+        counted_check_report(fact, "fact_playlog", [
             *[Check(c, "not_null") for c in REQUIRED_PLAY_COLUMNS],
             Check("time_track_key", "unique"),
             Check("track_id", "relationship", dim_tracks, "track_id"),
@@ -175,6 +188,14 @@ def mart_check_report(fact: DataFrame, dim_tracks: DataFrame, dim_artists: DataF
     return out
 
 
+def sound_play() -> Column:
+    """True for raw rows with all required values, popularities from 0 to 100 and no negative count or length."""
+    present = [F.col(c).isNotNull() for c in REQUIRED_PLAY_COLUMNS]
+    in_range = [~outside(0, 100)(F.col(c)) for c in POPULARITY_COLUMNS]
+    not_negative = [~negative(F.col(c)) for c in ("album_total_tracks", "track_length_ms")]
+    return F.least(*present, *[F.coalesce(rule, F.lit(True)) for rule in in_range + not_negative])
+
+
 def missing_required(raw: DataFrame, columns: Sequence[str] = REQUIRED_PLAY_COLUMNS) -> DataFrame:
     """Rows with a NULL in a required column, naming those columns in order."""
     names = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))

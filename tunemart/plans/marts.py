@@ -7,15 +7,16 @@ compares each job with its statement.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tunemart import schemas
 from tunemart.operators import quality, scd2, star
 from tunemart.operators.fact import build_fact
+from tunemart.operators.keys import first_load_per_key, unseen_rows
 from tunemart.plans.inputs import Inputs
+from tunemart.plans.star_store import StarStore
 from tunemart.plans.storage import write_table
 from tunemart.session import run_folder
 from tunemart.sources import stage_plays as register_staging
@@ -41,13 +42,9 @@ class Star:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Star":
-        """The marts as written by ``write`` (for reports over stored marts)."""
-        return cls(
-            spark.read.schema(schemas.FACT_PLAYLOG).parquet(f"{folder}/fact_playlog").select(*schemas.FACT_COLUMNS),
-            spark.read.schema(schemas.DIM_TRACKS).parquet(f"{folder}/dim_tracks"),
-            spark.read.schema(schemas.DIM_ARTISTS).parquet(f"{folder}/dim_artists"),
-            spark.read.schema(schemas.DIM_ALBUMS).parquet(f"{folder}/dim_albums"),
-        )
+        """The marts as ``refresh_marts`` stored them (for reports over stored marts)."""
+        store = StarStore(spark, folder)
+        return cls(store.fact(), *[store.dimension(spec) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)])
 
     def as_of(self) -> DataFrame:
         """Every play with the attributes valid on its load date."""
@@ -60,19 +57,6 @@ class Star:
     def current(self) -> DataFrame:
         return star.star_current(self.fact, self.dim_tracks, self.dim_artists, self.dim_albums)
 
-    def write(self, folder: str) -> "Star":
-        """Write the marts below ``folder`` (fact partitioned by load date).
-
-        The four writes are independent and run as concurrent Spark jobs.
-        """
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            fact = pool.submit(write_table, self.fact, f"{folder}/fact_playlog", ["date_appended"],
-                               sort_by=["time_track_key"])
-            dims = [pool.submit(write_table, df, f"{folder}/{name}")
-                    for name, df in (("dim_tracks", self.dim_tracks), ("dim_artists", self.dim_artists),
-                                     ("dim_albums", self.dim_albums))]
-            return Star(fact.result(), *[d.result() for d in dims])
-
 
 # ---------------------------------------------------------------- SQL pieces
 # Minutes rounded to 2 decimals with halves away from zero, in integer steps.
@@ -306,25 +290,40 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- refresh run
+_REPORT = "table_name string, column_name string, check_name string, rows_checked bigint, failures bigint, passed boolean"
+
+
 def refresh_marts(raw: DataFrame, marts_folder: str) -> DataFrame:
-    """Gate, stage, build and check: the daily transform run.
+    """Gate, stage, extend and check: the daily transform run.
 
-    Gate 1 checks the raw table; only if all pass is it staged and checked
-    (gate 2); only then are the four marts written below ``marts_folder`` and
-    checked (gate 3).  Returns the report rows of every gate that ran.  A
-    failed gate writes nothing, so marts from earlier runs stay as they were.
+    Gate 1 checks the raw table, gate 2 its staging view.  If both pass, the
+    rows whose play the marts lack are added to the stored star, and gate 3
+    checks the result.  Only if it passes too does the addition count, in all
+    four marts at once; otherwise they stay as they were.  Raw tables only grow,
+    and gate 1 admits each play once, so the marts equal a full build, whatever
+    the order of loads, and a repeated run adds nothing.
+
+    Returns the report rows of every gate that ran, with ``rows_checked``.
     """
-    checks = quality.play_table_checks()
-    gate1 = quality.check_report(raw, "raw_plays", checks).cache()
-    report = gate1
-    if quality.all_passed(gate1):
-        gate2 = quality.check_report(register_staging(raw), "stg_plays", checks).cache()
-        report = report.unionByName(gate2)
-        if quality.all_passed(gate2):
-            marts = Star.from_raw(raw).write(marts_folder)
-            gate3 = quality.mart_check_report(marts.fact, marts.dim_tracks, marts.dim_artists, marts.dim_albums)
-            report = report.unionByName(gate3)
-    return report
+    spark, checks = raw.sparkSession, quality.play_table_checks()
+    report = []
+
+    def passes(gate: DataFrame) -> bool:
+        rows = gate.collect()  # one row per declared check
+        report.extend(rows)
+        return all(row["passed"] for row in rows)
+
+    if passes(quality.counted_check_report(raw, "raw_plays", checks)) and passes(
+            quality.counted_check_report(register_staging(raw), "stg_plays", checks)):
+        store = StarStore(spark, marts_folder)
+        new = write_table(unseen_rows(raw, store.fact()), run_folder(spark, "new-plays"))
+        newest, least, greatest = new.agg(F.max("date_appended"), F.min("time_track_key"), F.max("time_track_key")).first()
+        added = [] if newest is None else [store.write(new, newest, least, greatest)]
+        dims = [store.dimension(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
+        if passes(quality.counted_mart_check_report(store.fact(*added), *dims)):
+            for part in added:
+                store.commit(part)
+    return spark.createDataFrame(report, _REPORT)
 
 
 REFRESH_STAR_SQL = f"""WITH g1 AS ({SOURCE_CHECKS_SQL}), g2 AS ({STAGING_CHECKS_SQL}), g3 AS ({MART_CHECKS_SQL})
@@ -336,5 +335,18 @@ UNION ALL SELECT * FROM g3 WHERE (SELECT bool_and(passed) FROM g1) AND (SELECT b
 def refresh_star(spark: SparkSession, folder: str) -> DataFrame:
     """The daily transform run over the folder's raw table; marts go to a run folder."""
     raw = Inputs.open(spark, folder).raw
-    return refresh_marts(raw, run_folder(spark, "refresh_star"))
+    return refresh_marts(raw, run_folder(spark, "refresh_star")).drop("rows_checked")
+
+
+def repair_raw(raw: DataFrame, folder: str) -> DataFrame:
+    """Write each play's first sound load to ``folder/raw_plays`` and set unsound rows aside in ``folder/unsound_plays``."""
+    sound = quality.sound_play()
+    write_table(raw.where(~sound), f"{folder}/unsound_plays")
+    return write_table(first_load_per_key(raw.where(sound)), f"{folder}/raw_plays", ["date_appended"], sort_by=["time_track_key"])
+
+
+def refresh_repaired_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the folder's raw table, then run the daily transform on it, so that all gates run."""
+    work = run_folder(spark, "repaired-star")
+    return refresh_marts(repair_raw(Inputs.open(spark, folder).raw, work), f"{work}/marts")
 

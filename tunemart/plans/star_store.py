@@ -1,0 +1,83 @@
+"""The four marts of a star, stored as parts that are only ever added.
+
+Plain Parquet has no MERGE, so a refresh never changes stored rows.  It adds
+one part to every mart: the entity versions and the plays of newly loaded rows.
+The end of a version follows from the entity's next one and is derived on
+reading.  A part counts once its log row is written, which makes all four marts
+change together; a run that stops before leaves them as they were.
+"""
+
+from __future__ import annotations
+
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tunemart import schemas
+from tunemart.operators import scd2
+from tunemart.operators.fact import build_fact
+from tunemart.operators.keys import unseen_rows
+from tunemart.plans.storage import read_or_empty
+
+DIM_SCHEMAS = {"dim_tracks": schemas.DIM_TRACKS, "dim_artists": schemas.DIM_ARTISTS, "dim_albums": schemas.DIM_ALBUMS}
+_LOG = T.StructType([
+    T.StructField("number", T.IntegerType()), T.StructField("load_date", T.DateType()), T.StructField("part", T.StringType()),
+    T.StructField("least_key", T.StringType()), T.StructField("greatest_key", T.StringType()),
+])
+
+
+class StarStore:
+    """The marts below ``folder``; ``parts`` are the log rows, one per refresh."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.parts = [row.asDict() for row in read_or_empty(spark, f"{self.folder}/_log", _LOG).orderBy("number").collect()]
+
+    def _read(self, name: str, schema: T.StructType, parts: list[dict]) -> DataFrame:
+        paths = [f"{self.folder}/{name}/{part['part']}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def fact(self, *pending: dict) -> DataFrame:
+        """The play fact, with ``pending`` parts that are not committed yet."""
+        return self._read("fact_playlog", schemas.FACT_PLAYLOG, [*self.parts, *pending])
+
+    def dimension(self, spec: scd2.DimensionSpec, *pending: dict) -> DataFrame:
+        """One history dimension.
+
+        Parts may hold the same entity and day, when a day was loaded in
+        several runs; the greatest attributes count, as in a full build.
+        """
+        stored = self._read(spec.name, DIM_SCHEMAS[spec.name], [*self.parts, *pending]).repartition(spec.key)
+        return scd2.with_validity(scd2.one_per_day(stored, spec), spec)
+
+    def unseen(self, rows: DataFrame, least: str | None, greatest: str | None) -> DataFrame:
+        """Rows whose play is not in the fact; reads only parts whose keys meet the given range."""
+        near = [part for part in self.parts if least is not None and part["least_key"] is not None
+                and part["least_key"] <= greatest and least <= part["greatest_key"]]
+        return unseen_rows(rows, self._read("fact_playlog", schemas.FACT_PLAYLOG, near), key_range=(least, greatest)) if near else rows
+
+    def write(self, rows: DataFrame, load_date, least: str | None, greatest: str | None) -> dict:
+        """Write the part that raw ``rows`` add to each mart, as concurrent jobs; returns its log row, not yet committed."""
+        part = f"{load_date}-{uuid.uuid4().hex[:8]}"
+
+        def plays() -> None:
+            new = self.unseen(rows.select(*schemas.FACT_COLUMNS), least, greatest)
+            build_fact(new).sort("time_track_key").write.parquet(f"{self.folder}/fact_playlog/{part}")
+
+        def versions(spec: scd2.DimensionSpec) -> None:
+            scd2.one_per_day(scd2.observations(rows, spec), spec).write.parquet(f"{self.folder}/{spec.name}/{part}")
+
+        with ThreadPoolExecutor(4) as pool:
+            for step in [pool.submit(plays), *(pool.submit(versions, spec) for spec in scd2.SPECS.values())]:
+                step.result()
+        return {"number": len(self.parts), "load_date": load_date, "part": part, "least_key": least, "greatest_key": greatest}
+
+    def commit(self, part: dict) -> None:
+        """Make a written part count in all four marts."""
+        entry = [F.lit(part[field.name]).cast(field.dataType).alias(field.name) for field in _LOG]
+        self.spark.range(0, 1, 1, 1).select(*entry).write.mode("append").parquet(f"{self.folder}/_log")
+        self.parts.append(part)
