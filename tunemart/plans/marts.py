@@ -306,21 +306,22 @@ def refresh_marts(raw: DataFrame, marts_folder: str) -> DataFrame:
     Returns the report rows of every gate that ran, with ``rows_checked``.
     """
     spark, checks = raw.sparkSession, quality.play_table_checks()
-    report = []
-
-    def passes(gate: DataFrame) -> bool:
-        rows = gate.collect()  # one row per declared check
-        report.extend(rows)
-        return all(row["passed"] for row in rows)
-
-    if passes(quality.counted_check_report(raw, "raw_plays", checks)) and passes(
-            quality.counted_check_report(register_staging(raw), "stg_plays", checks)):
+    # One job for both gates on plays, as they share their aggregates; each has one row per declared check.
+    source = quality.counted_check_report(raw, "raw_plays", checks)
+    staging = quality.counted_check_report(register_staging(raw), "stg_plays", checks)
+    both = source.unionByName(staging).collect()
+    report = [row for row in both if row["table_name"] == "raw_plays"]
+    if all(row["passed"] for row in report):
+        report = both
+    if len(report) == len(both) and all(row["passed"] for row in both):
         store = StarStore(spark, marts_folder)
         new = write_table(unseen_rows(raw, store.fact()), run_folder(spark, "new-plays"))
         newest, least, greatest = new.agg(F.max("date_appended"), F.min("time_track_key"), F.max("time_track_key")).first()
         added = [] if newest is None else [store.write(new, newest, least, greatest)]
         dims = [store.dimension(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
-        if passes(quality.counted_mart_check_report(store.fact(*added), *dims)):
+        marts = quality.counted_mart_check_report(store.fact(*added), *dims).collect()
+        report = both + marts
+        if all(row["passed"] for row in marts):
             for part in added:
                 store.commit(part)
     return spark.createDataFrame(report, _REPORT)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.operators import documents, metrics, quality, ranking, scd2, star
+from tunemart.operators import documents, gaps, metrics, quality, ranking, scd2, star
 from tunemart.operators.fact import build_fact
+from tunemart.operators.transitions import track_transitions
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.marts import (
     DIM_ALBUMS_SQL,
@@ -317,3 +318,25 @@ def negative_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Negative album track counts and track lengths, one row per value."""
     return quality.offending_values(
         Inputs.open(spark, folder).raw, ("album_total_tracks", "track_length_ms"), quality.negative, "bigint")
+
+
+# ---------------------------------------------------------------- transitions and gaps
+NEXT_TRACK_TRANSITIONS_SQL = r"""WITH plays AS (SELECT DISTINCT track_id,
+    CAST(digits[1:10] AS BIGINT) * 1000000 + CAST(rpad(digits[11:16], 6, '0') AS BIGINT) AS instant
+  FROM (SELECT track_id, time_track_key[1:length(time_track_key) - length(track_id)] AS digits FROM raw_plays
+        WHERE suffix(time_track_key, track_id)) WHERE regexp_full_match(digits, '[0-9]{11,16}')),
+steps AS (SELECT track_id AS from_track_id, lead(track_id) OVER o AS to_track_id, lead(instant) OVER o - instant AS pause
+  FROM plays WINDOW o AS (ORDER BY instant, track_id))
+SELECT from_track_id, to_track_id, count(*) AS transitions,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_track_id) AS share
+FROM steps WHERE pause <= 1800000000 GROUP BY ALL"""
+
+
+def next_track_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which song follows which in one sitting, over the whole loaded history."""
+    return track_transitions(Inputs.open(spark, folder).raw)
+
+
+def fill_missing_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw table with metrics of plays loaded without a document taken from the last known ones."""
+    return gaps.fill_missing_metrics(Inputs.open(spark, folder).raw)
