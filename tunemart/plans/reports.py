@@ -329,7 +329,7 @@ steps AS (SELECT track_id AS from_track_id, lead(track_id) OVER o AS to_track_id
   FROM plays WINDOW o AS (ORDER BY instant, track_id))
 SELECT from_track_id, to_track_id, count(*) AS transitions,
   count(*) / sum(count(*)) OVER (PARTITION BY from_track_id) AS share
-FROM steps WHERE pause <= 1800000000 GROUP BY ALL"""
+FROM steps WHERE pause <= 1800000000 GROUP BY from_track_id, to_track_id"""
 
 
 def next_track_transitions(spark: SparkSession, folder: str) -> DataFrame:
