@@ -12,9 +12,11 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -23,7 +25,10 @@ from pyspark.sql import functions as F
 from tunemart.llm.text import Texts, text_blocks
 
 # Texts of about so many bytes share one pair index.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
+
+# Decoding looks up so many tokens at once, and hands on texts of about so many.
+DECODED_TOKENS = 1 << 18
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 _SPACES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -220,6 +225,7 @@ class _Block:
         self.first = np.searchsorted(starts, texts.offsets)
         self.special_at = np.searchsorted(starts, from_)
         self.hashes, at, self.words = np.unique(texts.hashes(starts, ends[: len(starts)]), return_index=True, return_inverse=True)
+        self.words = self.words.astype(np.int32)
         self.sizes = (ends[: len(starts)] - starts)[at]
         self.bytes = gather(texts.data, starts[at], self.sizes)
 
@@ -264,14 +270,22 @@ def _with_binary(rows: pa.RecordBatch, name: str, offsets: np.ndarray, data: np.
 
 def _decoded(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.RecordBatch]:
     vocabulary = _vocabulary(file)
+
+    def text(tokens: pa.Scalar) -> str:
+        ids, pieces = np.frombuffer(tokens.as_buffer(), "<u4"), []
+        for k in range(0, len(ids), DECODED_TOKENS):
+            some = ids[k : k + DECODED_TOKENS]
+            pieces.append(gather(vocabulary.piece_bytes, vocabulary.piece_starts[some], vocabulary.piece_sizes[some]).tobytes())
+        return b"".join(pieces).decode("utf-8", "replace")
+
     for batch in batches:
         column = batch.column("tokens").fill_null(b"")
-        texts = []
-        for tokens in column:
-            ids = np.frombuffer(tokens.as_buffer(), "<u4")
-            data = gather(vocabulary.piece_bytes, vocabulary.piece_starts[ids], vocabulary.piece_sizes[ids])
-            texts.append(data.tobytes().decode("utf-8", "replace"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
+        ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // (4 * DECODED_TOKENS), prepend=0))
+        for start, stop in pairwise(np.unique([0, *cuts, len(batch)]).tolist()):
+            rows = batch.slice(start, stop - start)
+            texts = pa.array([text(tokens) for tokens in column.slice(start, stop - start)], pa.string())
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("tokens"), texts], ["doc_id", "tokens", "text"])
 
 
 def _shipped(df: DataFrame, file: str) -> str:
