@@ -73,11 +73,25 @@ def test_interval_check_counts_overlaps_without_pairs(spark):
 
 
 def test_custom_check(spark):
-    df = spark.createDataFrame([("1999", "year"), ("1999-13", "month"), ("0000", "year"), ("1999-02-29", "day"),
+    df = spark.createDataFrame([("1999", "year"), ("1999-13", "month"), ("0000", "year"), ("1999-02-29", "day"), ("1999\n", "year"),
                                 ("2000-02-29", "day"), (None, "day"), ("1999", "decade")], "r string, p string")
-    bad = df.where(~quality.release_text_valid(F.col("r"), F.col("p")))
+    bad = quality.check_custom(df, ~quality.release_text_valid(F.col("r"), F.col("p")))
     assert {(r.r, r.p) for r in bad.collect()} == {
-        ("1999-13", "month"), ("0000", "year"), ("1999-02-29", "day"), (None, "day"), ("1999", "decade")}
+        ("1999-13", "month"), ("0000", "year"), ("1999-02-29", "day"), ("1999\n", "year"), (None, "day"), ("1999", "decade")}
+    assert {r.r for r in quality.check_custom(df, "length(r) > length(p) + 3").collect()} == {"1999-02-29", "2000-02-29"}
+
+
+def test_report_counts_rows_values_and_lost_parents(spark):
+    # Made-up rows: "b" occurs twice, "c" and "d" have no parent, NULLs pass all but not_null.
+    child = spark.createDataFrame([("a", 1), ("b", 2), ("b", -3), ("c", None), ("d", 9), (None, 9), (None, 9)], "id string, v int")
+    parent = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "pid string")
+    checks = [quality.Check("id", "not_null"), quality.Check("id", "unique"), quality.Check("id", "relationship", parent, "pid"),
+              quality.Check("v", "non_negative"), quality.Check("v", "single_digit_sum", violates="v + length(id) > 9")]
+    got = {r.check_name: (r.rows_checked, r.failures, r.passed) for r in quality.counted_check_report(child, "t", checks).collect()}
+    assert got == {"not_null": (7, 2, False), "unique": (7, 1, False), "relationship": (7, 2, False),
+                   "non_negative": (7, 1, False), "single_digit_sum": (7, 1, False)}
+    empty = quality.counted_check_report(child.where("false"), "t", checks).collect()
+    assert len(empty) == 5 and all(r.passed and r.rows_checked == r.failures == 0 for r in empty)
 
 
 def test_gated_refresh_writes_and_checks_marts_on_clean_rows(spark, data_dir):

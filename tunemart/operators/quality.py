@@ -1,19 +1,20 @@
 """Data-quality checks.
 
-Each check is a named predicate on one column.  ``violations`` returns the
-offending rows of one check; ``check_report`` runs many checks on a table
-and returns one report row per check with its failure count.
-
-All row-level checks of a table are fused into a single aggregate of
-``count_if`` expressions (one scan, no shuffle); uniqueness needs one
-aggregate on the checked column and relationships one anti-join each.  Only
-the report, a few rows, ever leaves the executors.
+Each check is a named rule on one column.  The ``check_*`` functions return the
+offending rows of one rule; ``check_report`` runs many checks on a table and
+returns one report row per check with its failure count.
+
+All rules on single rows share one aggregate of ``count_if`` expressions (one
+scan, no shuffle).  Uniqueness and relationships count rows per value first, so
+a value that most rows hold collapses before the shuffle.  Only the report, a
+few rows, ever leaves the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,18 +26,14 @@ class Check:
 
     ``check`` is ``not_null``, ``unique``, ``between_0_100``,
     ``non_negative``, ``relationship`` (needs ``parent`` and ``field``) or a
-    custom name with a ``violates`` predicate.
+    name of your own with the SQL condition that offending rows meet in ``violates``.
     """
 
     column: str
     check: str
     parent: DataFrame | None = None
     field: str | None = None
-    violates: Callable[[Column], Column] | None = None
-
-
-def is_null(col: Column) -> Column:
-    return col.isNull()
+    violates: str | None = None
 
 
 def outside(lo: int, hi: int) -> Callable[[Column], Column]:
@@ -49,19 +46,14 @@ def negative(col: Column) -> Column:
     return col < 0
 
 
-ROW_PREDICATES: dict[str, Callable[[Column], Column]] = {
-    "not_null": is_null,
-    "between_0_100": outside(0, 100),
-    "non_negative": negative,
+# SQL conditions that offending rows meet; a NULL result passes.
+ROW_RULES = {
+    "not_null": "`{column}` IS NULL",
+    "between_0_100": "`{column}` NOT BETWEEN 0 AND 100",
+    "non_negative": "`{column}` < 0",
 }
 
 
-def _predicate(check: Check) -> Callable[[Column], Column]:
-    if check.violates is not None:
-        return check.violates
-    return ROW_PREDICATES[check.check]
-
-
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows where ``col`` is NULL."""
     return df.where(F.col(col).isNull())
@@ -91,9 +83,9 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
-def check_custom(df: DataFrame, col: str, violates: Callable[[Column], Column]) -> DataFrame:
-    """Rows for which a user-written predicate on ``col`` holds."""
-    return df.where(violates(F.col(col)))
+def check_custom(df: DataFrame, violates: Column | str) -> DataFrame:
+    """Rows for which a condition of your own holds; it may use several columns, and NULL passes."""
+    return df.where(violates)
 
 
 def check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
@@ -102,38 +94,30 @@ def check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
 
 
 def counted_check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """``check_report`` with the number of rows in the checked table, ``rows_checked``."""
-    parts = []
-    row_checks = [c for c in checks if c.check not in ("unique", "relationship")]
-    if row_checks:
-        counts = df.agg(*[
-            F.count_if(F.coalesce(_predicate(c)(F.col(c.column)), F.lit(False))).alias(f"_c{i}")
-            for i, c in enumerate(row_checks)
-        ], F.count(F.lit(1)).alias("_rows"))
-        parts.append(counts.select("_rows", F.inline(F.array(*[
-            F.struct(F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"),
-                     F.col(f"_c{i}").alias("failures"))
-            for i, c in enumerate(row_checks)
-        ]))))
-    for c in checks:
-        if c.check == "unique":
-            bad = check_unique(df, c.column)
-        elif c.check == "relationship":
-            bad = check_relationship(df, c.column, c.parent, c.field)
+    """``check_report`` with the number of rows in the checked table, ``rows_checked``.
+
+    The report is one SQL statement: rules on rows are counted in one pass, the
+    other checks are scalar subqueries, which Spark runs at the same time.
+    """
+    counts, lookups, parents = ["count(*) AS rows_checked"], ["*"], {}
+    for i, check in enumerate(checks):
+        column = f"`{check.column}`"
+        per_value = f"(SELECT {column}, count(*) AS n FROM {{checked}} WHERE {column} IS NOT NULL GROUP BY {column})"
+        if check.check == "unique":
+            lookups.append(f"(SELECT count_if(n > 1) FROM {per_value}) AS failures_{i}")
+        elif check.check == "relationship":
+            parents[f"parent_{i}"] = check.parent
+            lookups.append(f"(SELECT coalesce(sum(n), 0) FROM {per_value} AS child LEFT ANTI JOIN {{parent_{i}}} AS parent "
+                           f"ON child.{column} = parent.`{check.field}`) AS failures_{i}")
         else:
-            continue
-        parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(None).cast("bigint").alias("_rows"), F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"), "failures"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    # The report has one row per check, so this window is tiny.
-    rows = F.max("_rows").over(Window.partitionBy("table_name")).alias("rows_checked")
-    return report.withColumn("table_name", F.lit(table_name)).select(
-        "table_name", "column_name", "check_name", rows,
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+            rule = check.violates or ROW_RULES[check.check].format(column=check.column)
+            counts.append(f"count_if({rule}) AS failures_{i}")
+    lines = ", ".join(f"struct('{check.column}' AS column_name, '{check.check}' AS check_name, failures_{i} AS failures)"
+                      for i, check in enumerate(checks))
+    return df.sparkSession.sql(f"""
+        SELECT '{table_name}' AS table_name, column_name, check_name, rows_checked, failures, failures = 0 AS passed
+        FROM (SELECT rows_checked, inline(array({lines}))
+              FROM (SELECT {", ".join(lookups)} FROM (SELECT {", ".join(counts)} FROM {{checked}})))""", checked=df, **parents)
 
 
 def all_passed(report: DataFrame) -> bool:
@@ -182,10 +166,7 @@ def counted_mart_check_report(fact: DataFrame, dim_tracks: DataFrame, dim_artist
             Check("album_id", "relationship", dim_albums, "album_id"),
         ]),
     ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return reduce(DataFrame.unionByName, reports)
 
 
 def sound_play() -> Column:
@@ -253,7 +234,7 @@ def release_text_valid(text: Column, precision: Column) -> Column:
 def release_date_violations(albums: DataFrame) -> DataFrame:
     """Album documents whose release text breaks ``release_text_valid``."""
     return (
-        albums.where(~release_text_valid(F.col("release_date"), F.col("release_date_precision")))
+        check_custom(albums, ~release_text_valid(F.col("release_date"), F.col("release_date_precision")))
         .select("id", "load_date", "release_date", "release_date_precision")
     )
 
