@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -34,5 +35,9 @@ def test_out_of_order_loads_keep_the_earliest(spark, max_segments):
     store.merge(late_copy)
     store.merge(first_load)
     assert _fact(store) == want
+    # Nor does it write anything, although the stored rows hold NULLs.
+    files = set(Path(store.root).rglob("*"))
+    store.merge(first_load)
+    assert set(Path(store.root).rglob("*")) == files
     # A fresh reader sees the committed state.
     assert _fact(FactStore(spark, store.root)) == want

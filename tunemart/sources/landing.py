@@ -7,6 +7,7 @@ A landing folder holds one JSON document per file (``multiLine``), grouped in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemart import schemas
@@ -36,3 +37,28 @@ def read_artist_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_album_documents(spark: SparkSession, path: str) -> DataFrame:
     """Album documents landed as JSON, in the ``album_snapshots`` layout."""
     return spark.read.schema(_ALBUM_DOC).option("multiLine", True).json(path)
+
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_play_documents(texts: DataFrame) -> DataFrame:
+    """Recently-played documents (``document``, ``text``) in the ``play_polls`` layout, with ``document`` and ``text``.
+
+    ``items`` is NULL where the text is not one whole JSON object, so a document
+    that breaks off gives no play at all; an object without items has an empty
+    list.  Items are read one by one: a missing field, or one of the wrong type,
+    is NULL and leaves the other items alone.  ``poll_id`` is a hash of ``document``.
+    """
+    # Inside brackets, text after the object or a second object shows as an error or a second element.
+    wrapped = F.concat(F.lit("["), F.col("text"), F.lit("]"))
+    found = F.from_json(wrapped, "array<struct<load_date: string, items: string>>", _STRICT_JSON)
+    whole = F.when((F.size(found) == 1) & F.col("text").rlike(r"^\s*\{"), F.get(found, 0))
+    items = F.coalesce(F.from_json("whole.items", "array<string>", _STRICT_JSON), F.array().cast("array<string>"))
+    return texts.withColumn("whole", whole).select(
+        F.xxhash64("document").alias("poll_id"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.try_to_date("whole.load_date", "yyyy-MM-dd").alias("load_date"),
+        F.when(F.col("whole").isNotNull(), F.transform(items, lambda item: F.from_json(item, schemas.PLAY_ITEM_READ, _STRICT_JSON))).alias("items"),
+        "document", "text",
+    )
