@@ -8,6 +8,7 @@ compares each job with its statement.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -293,7 +294,7 @@ def mart_checks(spark: SparkSession, folder: str) -> DataFrame:
 _REPORT = "table_name string, column_name string, check_name string, rows_checked bigint, failures bigint, passed boolean"
 
 
-def refresh_marts(raw: DataFrame, marts_folder: str) -> DataFrame:
+def refresh_marts(raw: DataFrame, marts_folder: str, loaded_on: date | None = None) -> DataFrame:
     """Gate, stage, extend and check: the daily transform run.
 
     Gate 1 checks the raw table, gate 2 its staging view.  If both pass, the
@@ -301,7 +302,9 @@ def refresh_marts(raw: DataFrame, marts_folder: str) -> DataFrame:
     checks the result.  Only if it passes too does the addition count, in all
     four marts at once; otherwise they stay as they were.  Raw tables only grow,
     and gate 1 admits each play once, so the marts equal a full build, whatever
-    the order of loads, and a repeated run adds nothing.
+    the order of loads, and a repeated run adds nothing.  A caller that knows
+    that only rows of one load date are new passes it as ``loaded_on``; then
+    only that date is searched for plays that the marts lack.
 
     Returns the report rows of every gate that ran, with ``rows_checked``.
     """
@@ -315,8 +318,13 @@ def refresh_marts(raw: DataFrame, marts_folder: str) -> DataFrame:
         report = both
     if len(report) == len(both) and all(row["passed"] for row in both):
         store = StarStore(spark, marts_folder)
-        new = write_table(unseen_rows(raw, store.fact()), run_folder(spark, "new-plays"))
-        newest, least, greatest = new.agg(F.max("date_appended"), F.min("time_track_key"), F.max("time_track_key")).first()
+        bounds = F.max("date_appended"), F.min("time_track_key"), F.max("time_track_key")
+        if loaded_on is None:
+            new = write_table(unseen_rows(raw, store.fact()), run_folder(spark, "new-plays"))
+        else:
+            # The store drops known plays, and versions that it already holds count once.
+            new = raw.where(F.col("date_appended") == F.lit(loaded_on))
+        newest, least, greatest = new.agg(*bounds).first()
         added = [] if newest is None else [store.write(new, newest, least, greatest)]
         dims = [store.dimension(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
         marts = quality.counted_mart_check_report(store.fact(*added), *dims).collect()
