@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators import quality, scd2, star
@@ -308,6 +308,11 @@ def refresh_marts(raw: DataFrame, marts_folder: str, loaded_on: date | None = No
 
     Returns the report rows of every gate that ran, with ``rows_checked``.
     """
+    return raw.sparkSession.createDataFrame(gated_refresh(raw, marts_folder, loaded_on), _REPORT)
+
+
+def gated_refresh(raw: DataFrame, marts_folder: str, loaded_on: date | None = None) -> list[Row]:
+    """``refresh_marts`` for callers that act on the report: its rows, at most one per declared check."""
     spark, checks = raw.sparkSession, quality.play_table_checks()
     # One job for both gates on plays, as they share their aggregates; each has one row per declared check.
     source = quality.counted_check_report(raw, "raw_plays", checks)
@@ -326,13 +331,13 @@ def refresh_marts(raw: DataFrame, marts_folder: str, loaded_on: date | None = No
             new = raw.where(F.col("date_appended") == F.lit(loaded_on))
         newest, least, greatest = new.agg(*bounds).first()
         added = [] if newest is None else [store.write(new, newest, least, greatest)]
-        dims = [store.dimension(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
+        dims = [store.versions(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
         marts = quality.counted_mart_check_report(store.fact(*added), *dims).collect()
         report = both + marts
         if all(row["passed"] for row in marts):
             for part in added:
                 store.commit(part)
-    return spark.createDataFrame(report, _REPORT)
+    return report
 
 
 REFRESH_STAR_SQL = f"""WITH g1 AS ({SOURCE_CHECKS_SQL}), g2 AS ({STAGING_CHECKS_SQL}), g3 AS ({MART_CHECKS_SQL})

@@ -13,14 +13,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunemart import schemas
 from tunemart.operators import scd2
 from tunemart.operators.fact import build_fact
 from tunemart.operators.keys import unseen_rows
-from tunemart.plans.storage import read_or_empty
+from tunemart.plans.storage import append_row, read_or_empty
 
 DIM_SCHEMAS = {"dim_tracks": schemas.DIM_TRACKS, "dim_artists": schemas.DIM_ARTISTS, "dim_albums": schemas.DIM_ALBUMS}
 _LOG = T.StructType([
@@ -45,14 +44,18 @@ class StarStore:
         """The play fact, with ``pending`` parts that are not committed yet."""
         return self._read("fact_playlog", schemas.FACT_PLAYLOG, [*self.parts, *pending])
 
-    def dimension(self, spec: scd2.DimensionSpec, *pending: dict) -> DataFrame:
-        """One history dimension.
+    def versions(self, spec: scd2.DimensionSpec, *pending: dict) -> DataFrame:
+        """The versions of one history dimension without their ends.
 
         Parts may hold the same entity and day, when a day was loaded in
         several runs; the greatest attributes count, as in a full build.
         """
         stored = self._read(spec.name, DIM_SCHEMAS[spec.name], [*self.parts, *pending]).repartition(spec.key)
-        return scd2.with_validity(scd2.one_per_day(stored, spec), spec)
+        return scd2.one_per_day(stored, spec)
+
+    def dimension(self, spec: scd2.DimensionSpec) -> DataFrame:
+        """One history dimension."""
+        return scd2.with_validity(self.versions(spec), spec)
 
     def unseen(self, rows: DataFrame, least: str | None, greatest: str | None) -> DataFrame:
         """Rows whose play is not in the fact; reads only parts whose keys meet the given range."""
@@ -78,6 +81,5 @@ class StarStore:
 
     def commit(self, part: dict) -> None:
         """Make a written part count in all four marts."""
-        entry = [F.lit(part[field.name]).cast(field.dataType).alias(field.name) for field in _LOG]
-        self.spark.range(0, 1, 1, 1).select(*entry).write.mode("append").parquet(f"{self.folder}/_log")
+        append_row(self.spark, f"{self.folder}/_log", _LOG, [part[field.name] for field in _LOG])
         self.parts.append(part)

@@ -89,6 +89,12 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sor
     writer.parquet(path)
 
 
+def append_row(spark: SparkSession, path: str, schema: T.StructType, values: Sequence) -> None:
+    """Append one row to a small log table; literals need no Python worker."""
+    row = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, schema.fields, strict=True)]
+    spark.range(0, 1, 1, 1).select(*row).write.mode("append").parquet(path)
+
+
 class VersionedTable:
     """A table stored as committed versions below one root folder."""
 
