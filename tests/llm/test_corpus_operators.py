@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -238,3 +239,28 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert found[1, "c"].errors == ["unknown argument z", "x is no integer", "y is missing", "no result"]
     assert found[1, "d"].step is None and "references cannot be met" in found[1, "d"].errors and found[2, "a"].errors == ["no call"]
     assert found[1, None].json == '{"content":"hello","role":"user"}' and len(found) == 7
+
+
+def test_repeated_and_missing_call_ids_lose_no_turn(spark):
+    # Made-up chat turns.
+    rows = [
+        (1, 1, "assistant", None, "call_0", "add", '{"x": 1}'),
+        (1, 2, "tool", "one", "call_0", None, None),
+        (1, 3, "assistant", None, "call_0", "add", '{"x": "${call_0}"}'),
+        (1, 5, "assistant", None, "call_0", "add", '{"x": 5}'),
+        (1, 5, "assistant", None, "call_0", "add", '{"x": 6}'),
+        (1, 6, "tool", "five", "call_0", None, None),
+        (1, 7, "tool", "six", "call_0", None, None),
+        (2, 1, "tool", "first", None, None, None),
+        (2, 2, "tool", "second", None, None, None),
+        (None, 1, "assistant", None, "a", "add", '{"x": 1}'),
+        (None, 1, "assistant", None, "a", "add", '{"x": "${a}"}'),
+        (None, 2, "tool", "whose", "a", None, None),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string, call_id string, tool string, arguments string")
+    found = [(r.conv_id, r.turn, r.step, json.loads(r.json).get("result"), r.errors) for r in format_conversations(messages, {"add": {"x": Parameter("integer")}}).collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, 1, 0, "one", []), (1, 3, 1, None, ["no result"]), (1, 5, 0, "five", []), (1, 5, 0, "six", []),
+        (2, 1, 0, "first", ["no call"]), (2, 2, 0, "second", ["no call"]),
+        (None, 1, 0, None, ["no result"]), (None, 1, None, None, ["no result", "references cannot be met"]), (None, 2, 0, "whose", ["no call"]),
+    ], key=str)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.llm.shared import saved
@@ -50,24 +50,62 @@ def _argument_errors(schemas: Mapping[str, Mapping[str, Parameter]]) -> Column:
 def reference_steps(calls: DataFrame) -> DataFrame:
     """The order in which the calls of a conversation can run.
 
-    Returns conv_id, call_id and step for the calls that refer to others: one
-    more than the largest step among those, where calls without references have
-    step 0.  Calls that refer to a missing call, or to each other in a circle,
-    get no row.  Each round settles the calls whose last open reference was
-    settled before, so there are as many rounds as the longest chain has links.
+    ``calls`` has conv_id, call_id, number (which tells calls with the same id
+    apart), turn and arguments.  A reference to a repeated id means its last call
+    in an earlier turn, or else its first one from then on.
+
+    Returns conv_id, call_id, number and step for the calls that refer to others:
+    one more than the largest step among those, where calls without references
+    have step 0.  Calls that refer to a missing call, or to each other in a
+    circle, get no row, nor do calls without a conversation or an id.  Each round
+    settles the calls whose last open reference was settled before, so there are
+    as many rounds as the longest chain has links.
     """
-    key = ["conv_id", "call_id"]
-    waiting = saved(calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs")), "references")
-    settled = calls.join(waiting, key, "left_anti").select("conv_id", F.col("call_id").alias("needs"))
+    key, target = ["conv_id", "call_id", "number"], ["conv_id", "needs", "needs_number"]
+    calls = calls.where("conv_id is not null and call_id is not null")
+    references = calls.select(*key, "turn", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
+    targets = calls.select("conv_id", "turn", F.col("call_id").alias("needs"), F.col("number").alias("target"))
+    by_turn = Window.partitionBy("conv_id", "needs").orderBy("turn")
+    earlier = F.max("target").over(by_turn.rangeBetween(Window.unboundedPreceding, -1))
+    later = F.min("target").over(by_turn.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    resolved = references.unionByName(targets, allowMissingColumns=True).withColumn("needs_number", F.coalesce(earlier, later))
+    waiting = saved(resolved.where("call_id is not null").select(*key, "needs", "needs_number"), "references")
+    settled = calls.join(waiting, key, "left_anti").select(*(F.col(k).alias(t) for k, t in zip(key, target, strict=True)))
     steps, step = None, 0
     while True:
         step += 1
-        rest = saved(waiting.join(settled, ["conv_id", "needs"], "left_anti").select(*key, "needs"), "open-references")
+        rest = saved(waiting.join(settled, target, "left_anti").select(*key, "needs", "needs_number"), "open-references")
         ready = saved(waiting.select(key).distinct().join(rest, key, "left_anti").withColumn("step", F.lit(step)), "settled-calls")
         steps = ready if steps is None else steps.union(ready)
         if ready.isEmpty():
             return steps
-        waiting, settled = rest, ready.select("conv_id", F.col("call_id").alias("needs"))
+        waiting, settled = rest, ready.select(*(F.col(k).alias(t) for k, t in zip(key, target, strict=True)))
+
+
+def _linked(tools: DataFrame) -> DataFrame:
+    """Calls with their results: conv_id, call_id, number (of the call within its id), call and result.
+
+    A result belongs to the last turn that called its id before it, or else to
+    the first one.  Within such a turn the first call gets the first result, the
+    second the second and so on; what is left over stays alone, as does every row
+    without a conversation or an id.
+    """
+    same = Window.partitionBy("conv_id", "call_id")
+    call_turn = F.when(~F.col("is_result"), F.col("turn"))
+    before = F.max(call_turn).over(same.orderBy("turn").rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    order = ["turn", "tool", "arguments", "text"]
+    call, result = F.when(~F.col("is_result"), F.struct("turn", "tool", "arguments")), F.when(F.col("is_result"), F.struct("turn", "text"))
+    has_key = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    alone = tools.where(~has_key).select("conv_id", "call_id", F.lit(None).cast("int").alias("number"), call.alias("call"), result.alias("result"))
+    placed = (
+        tools.where(has_key)
+        .withColumn("number", F.row_number().over(same.orderBy("is_result", *order)))
+        .withColumn("early", before.isNull())
+        .withColumn("asked", F.coalesce(before, F.min(call_turn).over(same)))
+        .withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "call_id", "asked", "is_result").orderBy("early", *order))))
+    pairs = placed.groupBy("conv_id", "call_id", "asked", "place").agg(
+        F.max(F.when(~F.col("is_result"), F.col("number"))).alias("number"), F.max(call).alias("call"), F.max(result).alias("result"))
+    return pairs.drop("asked", "place").unionByName(alone)
 
 
 def format_conversations(messages: DataFrame, schemas: Mapping[str, Mapping[str, Parameter]]) -> DataFrame:
@@ -79,25 +117,23 @@ def format_conversations(messages: DataFrame, schemas: Mapping[str, Mapping[str,
 
     Returns conv_id, turn, step, role, call_id, errors and json; ordered by step
     and turn, no call stands before one whose result it uses.  Keys are sorted
-    and blanks dropped, so equal content gives equal text.  Of calls or results
-    that repeat an id in a conversation the earliest counts, then the smallest.
-    ``errors`` names what breaks the schema, a missing result and references
-    that cannot be met (step null); a result without a call gives a line of its
-    own.  Rows with a null conversation are kept, but their calls link with
-    nothing.
+    and blanks dropped, so equal content gives equal text.  An id may be used
+    again in a conversation: every call gives a line, with the result that
+    follows it.  ``errors`` names what breaks the schema, a missing result and
+    references that cannot be met (step null); a result without a call gives a
+    line of its own.  So do calls and results with a null conversation and
+    results with a null id, which link with nothing.
     """
-    key = ["conv_id", "call_id"]
     is_result = F.coalesce(F.col("role") == "tool", F.lit(False))
+    turn = F.col("turn").cast("bigint").alias("turn")
     plain = messages.where(F.col("call_id").isNull() & ~is_result).select(
-        "conv_id", F.col("turn").cast("bigint"), F.lit(0).alias("step"), "role", F.lit(None).cast("string").alias("call_id"),
+        "conv_id", turn, F.lit(0).alias("step"), "role", F.lit(None).cast("string").alias("call_id"),
         F.array().cast("array<string>").alias("errors"), F.to_json(F.struct(F.col("text").alias("content"), "role")).alias("json"))
-    turn = F.col("turn").cast("bigint").alias("turn")
-    calls = messages.where(F.col("call_id").isNotNull() & ~is_result).groupBy(key).agg(F.min(F.struct(turn, "tool", "arguments")).alias("call"))
-    calls = saved(calls.select(*key, "call.*"), "calls")
-    results = messages.where(is_result).groupBy(key).agg(F.min(F.struct(turn, "text")).alias("result"))
-    linked = calls.withColumn("is_call", F.lit(True)).join(saved(results, "results"), key, "full").join(reference_steps(calls), key, "left")
+    tools = messages.where(F.col("call_id").isNotNull() | is_result).select("conv_id", "call_id", turn, "tool", "arguments", "text", is_result.alias("is_result"))
+    linked = saved(_linked(tools).select("conv_id", "call_id", "number", F.col("call").isNotNull().alias("is_call"), "call.*", "result"), "linked-calls")
+    linked = linked.join(reference_steps(linked.where("is_call")), ["conv_id", "call_id", "number"], "left")
     read = linked.withColumn("value", F.try_parse_json("arguments")).withColumn("given", F.from_json("arguments", "map<string,string>"))
-    called, refers = F.col("is_call").isNotNull(), F.coalesce(F.col("arguments").rlike(REFERENCE), F.lit(False))
+    called, refers = F.col("is_call"), F.coalesce(F.col("arguments").rlike(REFERENCE), F.lit(False))
     others = F.array_compact(F.array(
         F.when(called & F.col("result").isNull(), F.lit("no result")), F.when(~called, F.lit("no call")),
         F.when(refers & F.col("step").isNull(), F.lit("references cannot be met"))))
