@@ -199,12 +199,31 @@ def test_licenses_by_hand(spark, odd, nothing):
     ]
     found = license_scan.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
     assert [tuple(r)[1:7] for r in found] == [
-        (8, 1, 3, 3, "apache", "apache,apache-2.0"), (5, 2, 1, 3, "mit", "mit"), (5, 2, 0, 2, "cc-by", "cc-by,cc-by-sa"), (4, 0, None, None, "", ""),
+        (8, 1, 3, 3, "apache", "apache,apache-2.0"), (5, 2, 1, 3, "mit", "mit"), (5, 2, 0, 2, "cc-by", "cc-by,cc-by-sa"), (4, 0, None, None, "", "gpl"),
         (0, 0, None, None, "", ""), (9, 1, 3, 3, "gpl", "gpl,gpl-3.0"), (2, 0, None, None, "", "")]
     assert found[0].score == 1.0 and found[4].score == 0.0
     assert license_scan.license_scan(odd).count() == len(ODD) and license_scan.license_scan(nothing).collect() == []
 
 
+def test_licenses_by_identifier_short_name_and_text(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "SPDX-License-Identifier: (ISC OR BSD-3-Clause)": "bsd-3-clause,isc",
+        "Licensed under GPLv3": "gpl-3.0",
+        "released under the Apache 2.0 license": "apache-2.0",
+        "MIT No Attribution": "mit-0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "published by MIT in a book mit Bildern": "",
+    }
+    found = license_scan.license_scan(spark.createDataFrame([(t, t) for t in expected], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == expected
+    assert all((r.score > 0) == bool(r.labels) for r in found)
+
+
 def test_vectors_equal_a_comparison_of_all_pairs(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(40, 32))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.license_rules import signature_rules
+from tunemart.llm.license_rules import signature_rules, telling_fragments
 
 # Words are made of digits, ASCII letters and everything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -20,8 +21,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# No rule matches a text whose words hold none of these.
-TELLING = ("licen", "gpl", " cc by ", " cc0", "reserved", "confidential", "creative commons", "permission is hereby", "redistributions", " bsd ", "wtfpl", "dedication")
+# No rule and no phrase matches a text whose words hold none of these.
+TELLING = (*telling_fragments(), *PHRASES)
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -62,9 +63,9 @@ def _method_labels() -> Column:
     In order of start, then length, then priority, a detection that ends no
     further than an earlier one lies inside it and is dropped.
     """
-    rules = F.array(*(
-        F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("certainty"))
-        for p, label, keyword, pattern, sure in signature_rules()))
+    fields = ("priority", "label", "keyword", "pattern", "certainty")
+    table = json.dumps([dict(zip(fields, rule, strict=True)) for rule in signature_rules()])
+    rules = F.from_json(F.lit(table), "array<struct<priority:int,label:string,keyword:string,pattern:string,certainty:double>>")
     gated = F.filter(rules, lambda rule: F.contains(F.col("words"), rule["keyword"]))
     found = F.array_sort(F.flatten(F.transform(gated, _detections)))
     start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("certainty"))
