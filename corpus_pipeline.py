@@ -25,7 +25,7 @@ def well_made(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(minhash_dedup.near_duplicates(docs, least_percent=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

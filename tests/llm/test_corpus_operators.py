@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tunemart.llm import (
     bpe,
     language_id,
@@ -97,6 +98,14 @@ def test_near_duplicates_in_a_crowded_bucket(spark):
     assert {found[i] for i, _ in near} == {1} and all(found[i] == i for i, _ in far)
 
 
+def test_near_copies_with_four_changed_words_leave_the_corpus(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = ["new" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id bigint, text string")
+    assert minhash_dedup.near_duplicates(docs, least_percent=85).where("kept").count() == 2
+    assert corpus_pipeline.deduplicated(spark, docs, "").count() == 1
+
+
 def test_near_duplicates_of_odd_rows(odd, nothing):
     found = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in minhash_dedup.near_duplicates(odd).collect()}
     assert {(2, 21, 1, False), (3, 0, 3, True), (5, 0, 5, True), (6, 1, 6, True), (7, 1, 6, False), (None, 1, None, True)} <= found

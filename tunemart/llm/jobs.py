@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word shingles."""
-    return minhash_dedup.near_duplicates(_documents(spark, folder))
+    return minhash_dedup.near_duplicates(_documents(spark, folder), least_percent=85)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

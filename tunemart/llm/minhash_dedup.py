@@ -7,6 +7,7 @@ full sets were compared.  Groups of linked documents become components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,11 +22,10 @@ from tunemart.llm.shared import saved
 from tunemart.llm.text import IS_SPACE, LOWER, Texts, list_array, mix, text_blocks, windows
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
 
-# With 26 bands of 6 coordinates, a pair of similarity 0.85 is missed about once in 200,000 times.
-BANDS = 26
+# There are enough bands of so many coordinates that a pair of the least similarity is missed once in 200,000 times.
 BAND_ROWS = 6
+MISSED = 1 / 200_000
 
 # A crowded bucket is compared in blocks of about so many sets, each pair of blocks in one place.
 BLOCK = 250
@@ -33,6 +33,12 @@ BLOCK = 250
 BUNDLE = 1_000
 
 
+def band_count(least_percent: int) -> int:
+    """How many bands find pairs of this similarity: 26 for 85 percent, 41 for 80."""
+    agree = (least_percent / 100) ** BAND_ROWS
+    return 1 if agree >= 1 else math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, sorted, and each text's first one."""
     texts = texts.mapped(LOWER)
@@ -77,12 +83,12 @@ def fast_sketches(members: np.ndarray, first: np.ndarray, size: int) -> np.ndarr
     return sketch.reshape(n, size)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], text: str, n_bands: int) -> Iterator[pa.RecordBatch]:
     weights = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for rows, texts in text_blocks(batches, text):
         members, first = shingle_sets(texts)
-        sketch = fast_sketches(members, first, BANDS * BAND_ROWS).reshape(-1, BANDS, BAND_ROWS)
-        bands = mix((sketch * weights).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+        sketch = fast_sketches(members, first, n_bands * BAND_ROWS).reshape(-1, n_bands, BAND_ROWS)
+        bands = mix((sketch * weights).sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
         sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(members + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
         digests = [(s[first[1:]] - s[first[:-1]]).view(np.int64) for s in sums]
         yield pa.RecordBatch.from_arrays(
@@ -91,7 +97,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Rec
         )
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(batches: Iterator[pa.RecordBatch], least_percent: int) -> Iterator[pa.RecordBatch]:
     """Of the pairs with both texts, those whose full shingle sets are similar enough."""
     for batch in batches:
         for rows, left in text_blocks([batch], "text_a", 1 << 20):
@@ -101,7 +107,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(len(rows)):
                 a, b = xs[x[i] : x[i + 1]], ys[y[i] : y[i + 1]]
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                linked[i] = 100 * common >= MIN_PERCENT * (len(a) + len(b) - common)
+                linked[i] = 100 * common >= least_percent * (len(a) + len(b) - common)
             yield rows.select(["a", "b"]).filter(pa.array(linked))
 
 
@@ -123,7 +129,7 @@ def _overlaps(members: np.ndarray, first: np.ndarray) -> np.ndarray:
     return common.astype(np.int64)
 
 
-def _ties(rows: pd.DataFrame) -> pd.DataFrame:
+def _ties(rows: pd.DataFrame, least_percent: int) -> pd.DataFrame:
     """Compare the sets in each bucket of a bundle; tie each to one that it is newly connected with."""
     found = []
     for _, bucket in rows.groupby(["band", "share_a", "share_b"], sort=False):
@@ -133,14 +139,14 @@ def _ties(rows: pd.DataFrame) -> pd.DataFrame:
         (_, texts), = text_blocks([pa.RecordBatch.from_arrays([column], ["text"])], "text", 1 << 62)
         members, first = shingle_sets(texts)
         common, sizes = _overlaps(members, first), np.diff(first)
-        a, b = np.nonzero(np.triu(100 * common >= MIN_PERCENT * (sizes[:, None] + sizes - common), 1))
+        a, b = np.nonzero(np.triu(100 * common >= least_percent * (sizes[:, None] + sizes - common), 1))
         ids, roots = bucket.set_id.to_numpy(), local_roots(len(bucket), a, b)
         found.append(pd.DataFrame({"a": ids, "b": ids[roots]})[ids != ids[roots]])
     return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_percent: int = 85) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``least_percent`` or more.
 
     Returns one row per document: doc_id, n_shingles (0 for a null or blank
     text, which links with nothing), component_id (smallest id reachable by
@@ -158,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     signatures = saved(
-        docs.mapInArrow(partial(_signatures, text="text"), "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, bands array<bigint>"),
+        docs.mapInArrow(partial(_signatures, text="text", n_bands=band_count(least_percent)), "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, bands array<bigint>"),
         "sketches",
     )
     digest = ["digest_1", "digest_2", "n_shingles"]
@@ -173,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = saved(members.where("set_id > pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
     left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
     both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
-    links = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_similar, "a bigint, b bigint"), "links")
+    links = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_similar, least_percent=least_percent), "a bigint, b bigint"), "links")
 
     found = connected_components(links)
     placed = members.where("size > 2").join(found, F.col("set_id") == F.col("id"), "left").select(
@@ -187,7 +193,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = saved(blocks, "unsettled-members")
     bundle = F.pmod(F.xxhash64("band", "share_a", "share_b"), F.lit(blocks.count() // BUNDLE + 1)).alias("bundle")
     compared = blocks.join(texts.withColumnRenamed("doc_id", "set_id").hint("merge"), "set_id").select("*", bundle)
-    more = saved(compared.groupBy("bundle").applyInPandas(_ties, "a bigint, b bigint"), "more-links")
+
+    def ties(rows: pd.DataFrame) -> pd.DataFrame:
+        return _ties(rows, least_percent)
+
+    more = saved(compared.groupBy("bundle").applyInPandas(ties, "a bigint, b bigint"), "more-links")
     found = connected_components(links.union(more))
 
     grouped = sets.join(found, F.col("set_id") == F.col("id"), "left").select(*digest, F.coalesce("component", "set_id").alias("component_id"))
