@@ -156,6 +156,15 @@ def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
     assert language_id.identify(nothing, language_id.train(nothing)).collect() == []
 
 
+def test_scores_that_are_mostly_wrong_are_rejected():
+    """Held-back texts torn between two languages score almost a half, and most of them have a third language."""
+    clean, torn = np.repeat(np.arange(4), 25), np.tile([0, 1], (20, 4))
+    subwords, labels = np.concatenate([np.repeat(clean[:, None], 8, axis=1), torn]), np.concatenate([clean, [2] * 7 + [3] * 7 + [0] * 3 + [1] * 3])
+    model = language_id._calibrated(language_id.LanguageModel(list("abcd"), np.eye(4)), subwords, labels)
+    scores = model.probabilities(model.scores[subwords].mean(axis=1)).max(axis=1)
+    assert scores[100:].min() > 0.4 and (scores[100:] < model.min_score).all() and (scores[:100] >= model.min_score).all()
+
+
 def test_toxicity_finds_insults_and_survives_odd_rows(spark, data_dir, odd, nothing):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.train(toxicity.labelled_sample(docs, labels.where(~language_id.held_out())))

@@ -95,8 +95,9 @@ def train(
 
     Uses a sample of about SAMPLE_DOCUMENTS rows, chosen by a hash of the id; all
     of them if there are fewer.  A fifth of the sample is held back: on it the
-    temperature is fitted, and the least score accepted is set where a
-    prediction is as likely wrong as right, but little above pure chance.
+    temperature is fitted, and the least score accepted is set where the rows
+    below it are most often wrong.  Where several scores do that equally well it
+    is the smallest one that still stands a little above pure chance.
     Without any labelled text the model knows no language and rejects all.
     """
     rows = labelled.select(
@@ -145,9 +146,11 @@ def _calibrated(model: LanguageModel, subwords: np.ndarray, labels: np.ndarray)
     probabilities = model.probabilities(logits)
     scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
     chance = 1 / len(model.languages)
-    candidates = np.linspace(0, chance + 0.1 * (1 - chance), 51)
-    wrong_below = [np.sum(~right & (scores < c)) - np.sum(right & (scores < c)) for c in candidates]
-    model.min_score = float(candidates[len(candidates) - 1 - int(np.argmax(wrong_below[::-1]))])
+    above_chance = chance + 0.1 * (1 - chance)
+    candidates = np.linspace(0, 1, 201)
+    wrong_below = np.array([np.sum(~right & (scores < c)) - np.sum(right & (scores < c)) for c in candidates])
+    best = candidates[wrong_below == wrong_below.max()]
+    model.min_score = float(best[np.argmin(np.abs(best - above_chance))])
     return model
 
 
