@@ -7,6 +7,7 @@ Parquet in the shared folder and hands that on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunemart.llm import bpe, language_id, minhash_dedup, quality_rules, source_mix
 from tunemart.llm.jobs import tokenizer_file
@@ -24,8 +25,10 @@ def well_made(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(minhash_dedup.near_duplicates(docs, least_percent=80).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, whether or not ids are missing or repeated."""
+    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    copies = minhash_dedup.near_duplicates(rows, "row_key", least_percent=80).where("not kept").select(F.col("doc_id").alias("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

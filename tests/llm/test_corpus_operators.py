@@ -106,6 +106,12 @@ def test_near_copies_with_four_changed_words_leave_the_corpus(spark):
     assert corpus_pipeline.deduplicated(spark, docs, "").count() == 1
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    rows = [(1, PROSE), (1, PROSE), (None, PROSE), (None, PROSE), (1, "quite another text under the same id"), (None, "a text alone without any id")]
+    kept = corpus_pipeline.deduplicated(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})
+
+
 def test_near_duplicates_of_odd_rows(odd, nothing):
     found = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in minhash_dedup.near_duplicates(odd).collect()}
     assert {(2, 21, 1, False), (3, 0, 3, True), (5, 0, 5, True), (6, 1, 6, True), (7, 1, 6, False), (None, 1, None, True)} <= found
