@@ -162,6 +162,12 @@ def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
     assert language_id.identify(nothing, language_id.train(nothing)).collect() == []
 
 
+def test_training_sample_is_bounded_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCUMENTS", 50)
+    rows = [(None, f"text number {i}", "en") for i in range(400)] + [(None, "the same text", "en")] * 400
+    assert 0 < language_id._sample(spark.createDataFrame(rows, "id bigint, text string, lang string")).count() <= 50
+
+
 def test_scores_that_are_mostly_wrong_are_rejected():
     """Held-back texts torn between two languages score almost a half, and most of them have a third language."""
     clean, torn = np.repeat(np.arange(4), 25), np.tile([0, 1], (20, 4))

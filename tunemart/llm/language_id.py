@@ -22,7 +22,7 @@ from tunemart.llm.text import IS_SPACE, LOWER, Texts, list_array, mix, text_bloc
 
 UNDETERMINED = "und"
 
-# At most about so many labelled documents are used to fit the model.
+# At most so many labelled documents are used to fit the model.
 SAMPLE_DOCUMENTS = 8_000
 # Each gives so many of its subwords, drawn evenly from the whole text.
 SAMPLE_SUBWORDS = 128
@@ -85,7 +85,15 @@ def _subwords(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Recor
         per_size = SAMPLE_SUBWORDS // len(SUBWORD_BYTES)
         places = starts[:, None] + ((np.arange(per_size) + 0.5) / per_size * sizes[:, None]).astype(np.int64)
         chosen = np.concatenate([_buckets(texts, size)[places] for size in SUBWORD_BYTES], axis=1)
-        yield pa.RecordBatch.from_arrays([rows.column("lang"), list_array(chosen, pa.int32())], ["lang", "subwords"])
+        yield pa.RecordBatch.from_arrays([rows.column("lang"), rows.column("draw"), list_array(chosen, pa.int32())], ["lang", "draw", "subwords"])
+
+
+def _sample(labelled: DataFrame) -> DataFrame:
+    """At most SAMPLE_DOCUMENTS rows with their subwords, whether or not ids are missing or repeated."""
+    share = int(SAMPLE_DOCUMENTS / max(labelled.count(), 1) * 2**31)
+    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("id", "text"), F.lit(2**31))).where(F.col("draw") < share)
+    found = drawn.select("text", "lang", "draw").mapInArrow(partial(_subwords, text="text"), "lang string, draw bigint, subwords array<int>")
+    return found.orderBy("draw").limit(SAMPLE_DOCUMENTS)
 
 
 def train(
@@ -93,8 +101,8 @@ def train(
 ) -> LanguageModel:
     """Fit and calibrate a model on documents with a known language.
 
-    Uses a sample of about SAMPLE_DOCUMENTS rows, chosen by a hash of the id; all
-    of them if there are fewer.  A fifth of the sample is held back: on it the
+    Uses a sample of at most SAMPLE_DOCUMENTS rows, chosen by a hash of id and text;
+    all of them if there are fewer.  A fifth of the sample is held back: on it the
     temperature is fitted, and the least score accepted is set where the rows
     below it are most often wrong.  Where several scores do that equally well it
     is the smallest one that still stands a little above pure chance.
@@ -102,9 +110,7 @@ def train(
     """
     rows = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang")).where("lang is not null")
-    share = int(SAMPLE_DOCUMENTS / max(rows.count(), 1) * 2**31)
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(2**31)) < share).select("text", "lang")
-    found = sample.mapInArrow(partial(_subwords, text="text"), "lang string, subwords array<int>").toPandas()
+    found = _sample(rows).toPandas()
     if not len(found):
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1)), min_score=2.0)
     subwords = np.stack(found.subwords.to_numpy()).astype(np.int64)
