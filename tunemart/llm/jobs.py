@@ -13,11 +13,15 @@ from tunemart.llm import (
     lattice_dedup,
     license_scan,
     minhash_dedup,
+    packing,
+    pivot_clusters,
+    qd_whitening,
     quality_rules,
     source_mix,
     token_lengths,
     toxicity,
 )
+from tunemart.llm.shared import saved, sound_vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +85,42 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in every document."""
     return license_scan.license_scan(_documents(spark, folder))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document stands in training sequences of 1024 tokens, with digests of its pieces."""
+    encoded = bpe.encode(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+    cut = packing.pieces(encoded, limit=1024, end_token=2)
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")), limit=1024)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of 64 components in eight clusters, with a digest of each final centroid."""
+    vectors = sound_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding").where(F.size("embedding") == 64)
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return pivot_clusters.cluster(vectors.select("vec_id", whole.alias("vector"))).withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 decorrelated components of every embedding, one per row, with figures on the fit.
+
+    Embeddings whose length differs from that of most others are left out.
+    """
+    vectors = sound_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("vector"))
+    usual = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    model = None if usual is None else qd_whitening.fit(vectors := vectors.where(F.size("vector") == usual["size"]))
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    white = saved(qd_whitening.whiten(vectors, model), "whitened-vectors")
+    sums = F.array(*(F.lit(total).cast("bigint") for total in model.sums.tolist()))
+    squares = F.zip_with("vector", sums, lambda x, total: (model.count * x - total) * (model.count * x - total))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: total + square)
+    explained = F.array(*map(F.lit, (model.variances / model.total_variance).tolist()))
+    return (
+        white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",
+            F.get(explained, "at").alias("explained"), F.lit(qd_whitening.identity_error(white)).alias("identity_error")))
