@@ -7,6 +7,10 @@ and a pattern.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
+
 # Names that tell a licence wherever they stand.
 NAMES = """
 agpl-3.0 | affero | gnu affero general public licen[cs]e(?: (?:version|v) ?3(?: 0)?)?
@@ -104,7 +108,8 @@ elastic | elastic licen | elastic licen[cs]e
 blueoak-1.0.0 | blue oak | blue oak model licen[cs]e
 mulan-psl-2.0 | mulan | mulan permissive software licen[cs]e
 json | json licen | json licen[cs]e
-beerware | beer | beer ?ware licen[cs]e
+beerware | beerware licen | beerware licen[cs]e
+beerware | beer ware licen | beer ware licen[cs]e
 lppl | latex project | latex project public licen[cs]e
 qpl-1.0 | q public licen | q public licen[cs]e
 sleepycat | sleepycat licen | sleepycat licen[cs]e
@@ -284,24 +289,23 @@ _GRANT = f"(?:{'|'.join(_VERBS)}) (?:to you )?(?:under|by) (?:the )?(?:terms (?:
 _IDENTIFIER = "spdx license identifier"
 
 # How a licence is stated, from the plainest grant to a mere mention, with the
-# certainty that the text is really under it.
+# certainty that the text is really under it and a fragment of every such statement.
 STATEMENTS = [
-    (f"{_IDENTIFIER} {{name}}", 1.0),
-    (f"{_GRANT}{{name}}", 1.0),
-    ("(?:subject to|under|governed by) (?:the )?terms (?:and conditions )?of (?:the )?{name}", 0.9),
-    ("(?:see|read|copy of) (?:the )?{name}", 0.7),
-    ("{name}", 0.5),
+    (f"{_IDENTIFIER} {{name}}", 1.0, _IDENTIFIER),
+    (f"{_GRANT}{{name}}", 1.0, ""),
+    ("(?:subject to|under|governed by) (?:the )?terms (?:and conditions )?of (?:the )?{name}", 0.9, "terms "),
+    ("(?:see|read|copy of) (?:the )?{name}", 0.7, ""),
+    ("{name}", 0.5, ""),
 ]
 
-# How a short name is declared, with fragments of which every match holds one.
-# "Published by MIT" names a publisher, so a grant has to say "under".
-# An identifier may follow others in an expression such as "MIT OR Apache-2.0".
+# How a short name is declared.  "Published by MIT" names a publisher, so a grant has
+# to say "under".  An identifier may follow others in an expression such as "MIT OR Apache-2.0".
 DECLARATIONS = [
-    (f"{_IDENTIFIER} {{name}}", 1.0, [_IDENTIFIER]),
-    (f"(?={{name}} )(?<= {_IDENTIFIER} [a-z0-9 ]{{{{1,80}}}} (?:or|and) ){{name}}", 1.0, [_IDENTIFIER]),
-    (f"{_GRANT.replace('(?:under|by)', 'under')}{{name}}", 1.0, [f"{verb} {link}" for verb in _VERBS for link in ("under", "to you under")]),
-    ("licen[cs]e {name}", 0.9, ["licen"]),
-    ("{name} licen[cs]ed?", 0.5, ["licen"]),
+    (f"{_IDENTIFIER} {{name}}", 1.0, _IDENTIFIER),
+    (f"(?={{name}} )(?<= {_IDENTIFIER} [a-z0-9 ]{{{{1,80}}}} (?:or|and) ){{name}}", 1.0, _IDENTIFIER),
+    (f"{_GRANT.replace('(?:under|by)', 'under')}{{name}}", 1.0, "under "),
+    ("licen[cs]e {name}", 0.9, "licen"),
+    ("{name} licen[cs]ed?", 0.5, "licen"),
 ]
 
 
@@ -309,14 +313,27 @@ def _lines(table: str) -> list[tuple[str, ...]]:
     return [tuple(part.strip() for part in line.split("|", 2)) for line in table.strip().splitlines()]
 
 
-def signature_rules() -> list[tuple[int, str, str, str, float]]:
-    """Priority, label, keyword, pattern and certainty of every rule; a lower priority wins."""
-    forms = [(form, sure, NAMES) for form, sure in STATEMENTS] + [(form, sure, SHORT_NAMES) for form, sure, _ in DECLARATIONS]
-    stated = [(label, keyword, f" {form.format(name=f'(?:{name})')}(?= )", sure) for form, sure, names in [("{name}", 0.9, SENTENCES), *forms] for label, keyword, name in _lines(names)]
-    return [(priority, *rule) for priority, rule in enumerate(stated)]
+def signature_rules() -> dict[str, list[tuple[int, str, str, str, float]]]:
+    """Priority, label, context, pattern and certainty of every rule by keyword; a lower priority wins.
+
+    What a rule matches holds the keyword at the start of a word, and the context.
+    """
+    forms = [("{name}", 0.9, "", SENTENCES), *((*form, NAMES) for form in STATEMENTS), *((*form, SHORT_NAMES) for form in DECLARATIONS)]
+    stated = [
+        (keyword, label, context, f" {form.format(name=f'(?:{name})')}(?= )", sure)
+        for form, sure, context, names in forms for label, keyword, name in _lines(names)]
+    rules: dict[str, list[tuple[int, str, str, str, float]]] = {}
+    for priority, (keyword, *rule) in enumerate(stated):
+        rules.setdefault(keyword, []).append((priority, *rule))
+    return rules
+
 
+def telling_pattern(phrases: Iterable[str]) -> str:
+    """A pattern that finds a word start in every text that a rule or one of the phrases matches.
 
-def telling_fragments() -> list[str]:
-    """Fragments of which every text that a rule matches holds at least one."""
-    every = {keyword for _, keyword, _ in _lines(NAMES) + _lines(SENTENCES)} | {f for _, _, fragments in DECLARATIONS for f in fragments}
-    return sorted(f for f in every if not any(other != f and other in f for other in every))
+    Fragments are sorted under their first letter, so that most words are left after one look.
+    """
+    declared = {"licen", *(f"{verb} {link}" for verb in _VERBS for link in ("under", "to you under"))}
+    every = sorted({keyword for _, keyword, _ in _lines(NAMES) + _lines(SENTENCES)} | declared | {*phrases})
+    needed = [f for f in every if not any(other != f and f" {other}" in f" {f}" for other in every)]
+    return f" (?:{'|'.join(f'{letter}(?:{'|'.join(f[1:] for f in some)})' for letter, some in groupby(needed, itemgetter(0)))})"

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 from functools import reduce
-from operator import add, or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.llm.license_rules import signature_rules, telling_fragments
+from tunemart.llm.license_rules import signature_rules, telling_pattern
 
 # Words are made of digits, ASCII letters and everything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -21,9 +21,6 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# No rule and no phrase matches a text whose words hold none of these.
-TELLING = (*telling_fragments(), *PHRASES)
-
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,10 +60,11 @@ def _method_labels() -> Column:
     In order of start, then length, then priority, a detection that ends no
     further than an earlier one lies inside it and is dropped.
     """
-    fields = ("priority", "label", "keyword", "pattern", "certainty")
-    table = json.dumps([dict(zip(fields, rule, strict=True)) for rule in signature_rules()])
-    rules = F.from_json(F.lit(table), "array<struct<priority:int,label:string,keyword:string,pattern:string,certainty:double>>")
-    gated = F.filter(rules, lambda rule: F.contains(F.col("words"), rule["keyword"]))
+    fields = ("priority", "label", "context", "pattern", "certainty")
+    table = json.dumps([{"keyword": f" {keyword}", "rules": [dict(zip(fields, rule, strict=True)) for rule in rules]} for keyword, rules in signature_rules().items()])
+    groups = F.from_json(F.lit(table), "array<struct<keyword:string,rules:array<struct<priority:int,label:string,context:string,pattern:string,certainty:double>>>>")
+    named = F.flatten(F.filter(groups, lambda group: F.contains(F.col("words"), group["keyword"]))["rules"])
+    gated = F.filter(named, lambda rule: F.contains(F.col("words"), rule["context"]))
     found = F.array_sort(F.flatten(F.transform(gated, _detections)))
     start = F.struct(F.lit(0).alias("reach"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("certainty"))
 
@@ -92,13 +90,12 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rule only where its keyword stands.  There is no shuffle.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    telling = reduce(or_, (F.contains("lowered", F.lit(part)) for part in TELLING))
     read = (
         docs.select(F.col(id_column).alias("doc_id"), F.trim(F.regexp_replace(text, BETWEEN_WORDS, " ")).alias("spaced"))
         .select("doc_id", "spaced", F.concat(F.lit(" "), F.lower("spaced"), F.lit(" ")).alias("lowered"))
         .select(
             "doc_id", F.when(F.col("spaced") == "", 0).otherwise(_blanks(F.col("spaced")) + 1).cast("bigint").alias("n_words"),
-            F.when(telling, F.concat(F.lit(" "), F.translate("spaced", _CAPITALS, _SMALL), F.lit(" "))).alias("words")))
+            F.when(F.col("lowered").rlike(telling_pattern(PHRASES)), F.concat(F.lit(" "), F.translate("spaced", _CAPITALS, _SMALL), F.lit(" "))).alias("words")))
     places = {label: F.when(F.col("words").isNotNull(), F.struct(*(c.alias(n) for c, n in zip(_places(phrase), ("n", "first", "last"), strict=True)))) for phrase, label in PHRASES.items()}
     found = read.select("doc_id", "n_words", F.when(F.col("words").isNotNull(), _method_labels()).alias("method"), *(c.alias(label) for label, c in places.items()))
     counts = [F.coalesce(F.col(f"`{label}`.n"), F.lit(0)) for label in places]
