@@ -5,11 +5,15 @@ nearest point of the E8 lattice, the densest packing there.  Close vectors fall
 on the same or a neighbouring point; several independent tables make it very
 likely that every close pair meets in one.  Pairs that meet are compared by
 their exact cosine.
+
+The more vectors there are, the more unlike ones share a point.  Larger tables
+therefore join the points of several projections into one cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -24,11 +28,12 @@ from tunemart.llm.text import list_array, mix
 
 MIN_COSINE = 0.98
 
-# With these, a pair at cosine 0.98 is missed less than once in ten thousand times.
-TABLES = 8
 PROBES = 6
 # Length of a projected unit vector's components, in lattice units.
-SCALE = 1.0
+SCALE = 0.8
+# Joined projections, the tables needed to miss a pair at cosine 0.98 once in ten thousand
+# times, and the vectors of one label up to which each meets about ten unlike ones.
+SETTINGS = [(1, 4, 2_000), (2, 10, 1_500_000), (3, 24, 2_500_000_000), (4, 60, None)]
 
 # A bucket is compared in blocks of about so many vectors, each pair of blocks in one place.
 BLOCK = 500
@@ -74,24 +79,29 @@ def _cells(points: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return total
 
 
-def lattice_cells(vectors: np.ndarray, labels: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def settings(largest_label: int) -> tuple[int, int]:
+    """How many projections to join, and how many tables to keep, for so many vectors of one label."""
+    return next((joined, tables) for joined, tables, most in SETTINGS if most is None or largest_label <= most)
+
+
+def lattice_cells(vectors: np.ndarray, labels: np.ndarray, joined: int, tables: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The hashed home cell of each unit vector in every table, and its nearest neighbouring cells.
 
     Labels enter the hash, so only vectors of one label meet.
     """
-    random, around = np.random.default_rng(seed), e8_neighbours()
+    random, around = np.random.default_rng(seed), np.kron(np.eye(joined), e8_neighbours())
     homes, probes = [], []
-    for table in range(TABLES):
-        points = vectors @ random.normal(0, SCALE, (vectors.shape[1], 8)) + random.uniform(0, 2, 8)
-        home = nearest_e8(points)
-        salts = mix(labels.astype(np.int64).view(np.uint64) * np.uint64(TABLES) + np.uint64(table))
+    for table in range(tables):
+        points = vectors @ random.normal(0, SCALE, (vectors.shape[1], 8 * joined)) + random.uniform(0, 2, 8 * joined)
+        home = np.hstack([nearest_e8(part) for part in np.split(points, joined, axis=1)])
+        salts = mix(labels.astype(np.int64).view(np.uint64) * np.uint64(tables) + np.uint64(table))
         nearest = np.argpartition(-(points - home / 2) @ around.T, PROBES, axis=1)[:, :PROBES]
         homes.append(_cells(home, salts))
         probes.append(np.stack([_cells(home + around[nearest[:, k]], salts) for k in range(PROBES)], axis=1))
     return np.stack(homes, axis=1), np.stack(probes, axis=1)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: Iterator[pa.RecordBatch], joined: int, tables: int) -> Iterator[pa.RecordBatch]:
     """Cells of the usable vectors: of some length, with finite components only."""
     for batch in batches:
         groups: dict[int, list[int]] = {}
@@ -108,7 +118,7 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, vectors = rows.filter(pa.array(usable)), vectors[usable]
             if not len(rows):
                 continue
-            homes, probes = lattice_cells(vectors, rows.column("label").to_numpy())
+            homes, probes = lattice_cells(vectors, rows.column("label").to_numpy(), joined, tables)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("vec_id"), list_array(vectors, pa.float64()), list_array(homes.view(np.int64), pa.int64()),
                  list_array(probes.reshape(len(rows), -1).view(np.int64), pa.int64())],
@@ -138,7 +148,7 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
         members = np.flatnonzero(sizes == size)
         units = np.stack(rows.unit.to_numpy()[members])
         homes = np.stack(rows.homes.to_numpy()[members])
-        probes = np.stack(rows.probes.to_numpy()[members]).reshape(len(members), TABLES, PROBES)
+        probes = np.stack(rows.probes.to_numpy()[members]).reshape(len(members), -1, PROBES)
         for step in range(1, len(members)):
             x = np.flatnonzero(group[members[:-step]] == group[members[step:]])
             if not len(x):
@@ -182,7 +192,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     """
     vectors = vectors.select(F.col(id_column).cast("bigint").alias("vec_id"), F.col(vector_column).alias("vector"), F.col(label_column).cast("bigint").alias("label"))
     usable = vectors.where("vec_id is not null and label is not null and vector is not null")
-    hashed = saved(usable.mapInArrow(_hashed, "vec_id bigint, unit array<double>, homes array<bigint>, probes array<bigint>").dropDuplicates(["vec_id"]), "cells")
+    largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    joined, tables = settings(largest)
+    hashed = saved(usable.mapInArrow(partial(_hashed, joined=joined, tables=tables), "vec_id bigint, unit array<double>, homes array<bigint>, probes array<bigint>").dropDuplicates(["vec_id"]), "cells")
     entries = hashed.select("vec_id", F.explode("homes").alias("cell"), F.lit(True).alias("at_home")).union(
         hashed.select("vec_id", F.explode("probes"), F.lit(False)))
     crowded = entries.groupBy("cell").agg(F.count("*").alias("size"), F.max("at_home").alias("lived_in")).where("size > 1 and lived_in")
