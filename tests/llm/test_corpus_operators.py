@@ -145,9 +145,19 @@ def test_length_report_answers_every_limit(spark):
     assert token_lengths.truncated_total(report, 100) == 3 + 3 + 10 + 200 and token_lengths.length_quantile(report, 0.5) == 3
 
 
-def test_encoded_lengths_count_tokens(odd):
-    found = sorted(r.length for r in token_lengths.encoded_lengths(odd.where("length(text) < 100 or text is null"), tokenizer("byte_bpe_50k.tiktoken")).collect())
-    assert found[:2] == [0, 0] and len(found) == odd.where("length(text) < 100 or text is null").count()
+def test_encoded_lengths_equal_the_tokenizers_library(spark, odd):
+    file = tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    expected = sorted(len(library.encode(row[1] or "", add_special_tokens=False).ids) for row in ODD)
+    assert sorted(r.length for r in token_lengths.encoded_lengths(odd, file).collect()) == expected
+
+
+def test_long_runs_of_white_space_are_encoded(spark):
+    file = tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    texts = [" " * 1_000_000, "\n" * 1_000_000]
+    for row in bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), file).collect():
+        assert np.frombuffer(row.tokens, "<u4").tolist() == library.encode(texts[row.doc_id], add_special_tokens=False).ids
 
 
 def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
@@ -268,6 +278,27 @@ def test_vectors_equal_a_comparison_of_all_pairs(spark):
     assert all(found[i].component_id == i % 40 for i in range(80)) and all(found[i].n_links == 0 and found[i].kept for i, _, _ in strange)
 
 
+@pytest.mark.parametrize("vectors_of_a_label", [1_000, 100_000, 10_000_000])
+def test_close_vectors_meet_in_some_cell_however_large_the_table(vectors_of_a_label):
+    random = np.random.default_rng(8)
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random.normal(size=(2, 3_000, 48)))
+    across = y - (x * y).sum(axis=1, keepdims=True) * x
+    close = 0.98 * x + np.sqrt(1 - 0.98**2) * across / np.linalg.norm(across, axis=1, keepdims=True)
+    joined, tables = lattice_dedup.settings(vectors_of_a_label)
+    (home, probes), (home_2, probes_2), (home_3, probes_3) = (lattice_dedup.lattice_cells(v, np.zeros(3_000), joined, tables) for v in (x, close, y))
+    met = (home == home_2) | (probes == home_2[..., None]).any(axis=2) | (probes_2 == home[..., None]).any(axis=2)
+    unlike = (home == home_3) | (probes == home_3[..., None]).any(axis=2) | (probes_3 == home[..., None]).any(axis=2)
+    assert met.any(axis=1).mean() > 0.999 and unlike.any(axis=1).mean() * vectors_of_a_label < 100 + vectors_of_a_label / 500
+
+
+def test_vectors_without_rows_or_with_repeated_ids(spark):
+    kind = "vec_id bigint, embedding array<double>, label int"
+    assert lattice_dedup.near_duplicate_vectors(spark.createDataFrame([], kind)).collect() == []
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1)]
+    found = lattice_dedup.near_duplicate_vectors(spark.createDataFrame(rows, kind)).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     # Made-up chat turns.
     rows = [

@@ -35,7 +35,7 @@ def tokenizer_file(name: str) -> str:
 
 def token_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and tokens every context limit keeps."""
-    return token_lengths.length_report(token_lengths.encoded_lengths(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken")))
+    return token_lengths.length_report(token_lengths.encoded_lengths(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

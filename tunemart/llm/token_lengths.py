@@ -2,40 +2,20 @@
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterator
-from functools import lru_cache, partial
-
-import pyarrow as pa
-import tiktoken
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How a byte-level vocabulary of this kind cuts text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tunemart.llm import bpe
+from tunemart.llm.shared import saved
 
 # Lengths are summed in blocks of so many, so that no window holds all of them.
 BLOCK = 1024
 
 
-@lru_cache(2)
-def _encoding(name: str) -> tiktoken.Encoding:
-    with open(SparkFiles.get(name), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _lengths(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(name).encode_ordinary
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([len(encode(text.as_py() or "")) for text in batch.column(0)], pa.int64())], ["length"])
-
-
-def encoded_lengths(docs: DataFrame, ranks_file: str, text_column: str = "text") -> DataFrame:
+def encoded_lengths(docs: DataFrame, tokenizer_file: str, text_column: str = "text") -> DataFrame:
     """The number of tokens of every whole text, as the column length; 0 for a null text."""
-    docs.sparkSession.sparkContext.addFile(ranks_file)
-    return docs.select(F.col(text_column).alias("text")).mapInArrow(partial(_lengths, name=ranks_file.rpartition("/")[2]), "length bigint")
+    encoded = bpe.encode(docs.select(F.lit(0).alias("doc_id"), F.col(text_column).alias("text")), tokenizer_file)
+    return encoded.select((F.octet_length("tokens") / 4).cast("bigint").alias("length"))
 
 
 def length_report(lengths: DataFrame) -> DataFrame:
@@ -47,7 +27,7 @@ def length_report(lengths: DataFrame) -> DataFrame:
     this length) and share_within (share of documents that fit).  Null lengths
     are left out; no row gives no row.
     """
-    histogram = lengths.where("length is not null").groupBy("length").agg(F.count("*").alias("documents"))
+    histogram = saved(lengths.where("length is not null").groupBy("length").agg(F.count("*").alias("documents")), "length-histogram")
     histogram = histogram.withColumn("block", F.floor(F.col("length") / BLOCK)).withColumn("tokens", F.col("length") * F.col("documents"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
