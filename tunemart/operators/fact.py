@@ -19,6 +19,20 @@ def build_fact(raw: DataFrame) -> DataFrame:
     return first_load_per_key(rows, order=["track_id", "artist_id", "album_id", "played_at"])
 
 
+def fact_changes(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """Plays of ``raw`` that the fact lacks, or holds from a load that ``build_fact`` would not choose.
+
+    ``stored`` needs to hold only the fact's rows with keys of ``raw``.  The column
+    ``replaced_date`` is the load date of the stored row that a play replaces.
+    """
+    rest = ["track_id", "artist_id", "album_id", "played_at"]
+    old = stored.select("time_track_key", F.col("date_appended").alias("replaced_date"), F.struct(*rest).alias("replaced"))
+    earlier = F.col("date_appended") < F.col("replaced_date")
+    greater = (F.col("date_appended") == F.col("replaced_date")) & (F.struct(*rest) > F.col("replaced"))
+    wins = F.col("replaced_date").isNull() | earlier | greater
+    return build_fact(raw).join(old, "time_track_key", "left").where(wins).select(*FACT_COLUMNS, "replaced_date")
+
+
 def high_water(df: DataFrame, col: str = "date_appended"):
     """Newest non-null value of ``col``; a single scalar reaches the driver."""
     return df.agg(F.max(col)).first()[0]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,24 +44,43 @@ def first_load_per_key(
 
 
 def unseen_rows(batch: DataFrame, existing: DataFrame, key: str = "time_track_key",
-                key_range: tuple | None = None) -> DataFrame:
+                intervals: list[tuple] | None = None) -> DataFrame:
     """Rows of ``batch`` whose key does not occur (non-null) in ``existing``.
 
     Repeats inside the batch are kept.  Only the key column of ``existing``
     is read; the anti-join shuffles keys, never whole history rows.  With
-    ``key_range`` (the batch's least and greatest key, see ``key_bounds``)
-    the stored keys are first restricted to that range; the filter is exact
-    and reaches the Parquet scan, where row-group statistics of key-sorted
-    files skip most of the history.
+    ``intervals`` (those of the batch, see ``key_intervals``) only stored keys
+    within them are read; the filter is exact and reaches the Parquet scan,
+    where row-group statistics of key-sorted files skip the rest.
     """
     seen = existing.select(key).where(F.col(key).isNotNull())
-    if key_range is not None:
-        lo, hi = key_range
-        seen = seen.where(F.col(key).between(lo, hi)) if lo is not None else seen.where(F.lit(False))
+    if intervals is not None:
+        seen = seen.where(in_intervals(key, intervals))
     return batch.join(seen, key, "left_anti").select(*batch.columns)
 
 
-def key_bounds(df: DataFrame, key: str = "time_track_key") -> tuple:
-    """Least and greatest non-null key of ``df``: two values reach the driver."""
-    row = df.agg(F.min(key), F.max(key)).first()
-    return row[0], row[1]
+# The first five digits of a play key change every 100,000 seconds, about once a day.
+DAY_DIGITS = 5
+MOST_INTERVALS = 64
+
+
+def key_intervals(df: DataFrame, key: str = "time_track_key") -> list[tuple]:
+    """Intervals of keys, one per day of ``df``: together they hold all its non-null keys.
+
+    Days without a play lie in none, so one play that arrives a year late does not
+    stretch the rest.  A batch of more than MOST_INTERVALS days gets wider intervals.
+    One row per day reaches the driver.
+    """
+    days = df.where(F.col(key).isNotNull()).groupBy(F.left(key, F.lit(DAY_DIGITS)).alias("day")).agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    return joined_intervals([(row["least"], row["greatest"]) for row in days.orderBy("day").collect()])
+
+
+def joined_intervals(intervals: list[tuple]) -> list[tuple]:
+    """The same intervals, neighbours joined in equal numbers until there are at most MOST_INTERVALS."""
+    step = -(-len(intervals) // MOST_INTERVALS) or 1
+    return [(some[0][0], some[-1][1]) for some in (intervals[k : k + step] for k in range(0, len(intervals), step))]
+
+
+def in_intervals(key: str, intervals: list[tuple]) -> Column:
+    """True for keys within one of the intervals."""
+    return reduce(or_, (F.col(key).between(least, greatest) for least, greatest in intervals), F.lit(False))

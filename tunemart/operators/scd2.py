@@ -123,29 +123,14 @@ def scd2_increment(target: DataFrame, batch_raw: DataFrame, spec: DimensionSpec)
     return untouched.unionByName(refreshed)
 
 
-def late_entities(open_versions: DataFrame, batch_raw: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Batch entities seen on a day before their stored open version."""
-    batch = observations(batch_raw, spec).groupBy(spec.key).agg(F.min("valid_from").alias("_first"))
-    return (
-        batch.join(open_versions.select(spec.key, F.col("valid_from").alias("_open_from")), spec.key)
-        .where(F.col("_first") < F.col("_open_from")).select(spec.key)
-    )
-
-
-def scd2_increment_open(open_versions: DataFrame, batch_raw: DataFrame, spec: DimensionSpec):
-    """Documented increment when no batch day precedes an entity's open version.
+def scd2_extend(stored: DataFrame, batch_raw: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The rows of ``scd2_increment`` for callers that write every stored version again anyway.
 
-    Only the open versions of the batch's entities take part; their closed
-    versions cannot change.  Returns (new open set, versions closed by the
-    batch).  The caller checks ``late_entities`` first.
+    Telling the batch's entities from the others would take two joins; without them
+    one shuffle on the id serves both the daily rule and the window.
     """
-    batch = observations(batch_raw, spec)
-    ids = batch.select(spec.key).distinct()
-    stored = open_versions.join(ids, spec.key, "left_semi").select(spec.key, "valid_from", *spec.attributes)
-    refreshed = with_validity(one_per_day(stored.unionByName(batch), spec), spec)
-    untouched = open_versions.join(ids, spec.key, "left_anti").select(*open_versions.columns)
-    new_open = untouched.unionByName(refreshed.where(F.col("valid_to").isNull()))
-    return new_open, refreshed.where(F.col("valid_to").isNotNull())
+    versions = stored.select(spec.key, "valid_from", *spec.attributes).unionByName(observations(batch_raw, spec))
+    return with_validity(one_per_day(versions.repartition(spec.key), spec), spec)
 
 
 def scd2_lookback(target: DataFrame, raw: DataFrame, spec: DimensionSpec, days: int = 1) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tunemart.operators import quality, scd2, star
 from tunemart.operators.fact import build_fact
-from tunemart.operators.keys import first_load_per_key, unseen_rows
+from tunemart.operators.keys import first_load_per_key, in_intervals, key_intervals, unseen_rows
 from tunemart.plans.inputs import Inputs
-from tunemart.plans.star_store import StarStore
+from tunemart.plans.mart_folder import FACT, MartFolder
 from tunemart.plans.storage import write_table
 from tunemart.session import run_folder
 from tunemart.sources import stage_plays as register_staging
@@ -44,8 +44,8 @@ class Star:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Star":
         """The marts as ``refresh_marts`` stored them (for reports over stored marts)."""
-        store = StarStore(spark, folder)
-        return cls(store.fact(), *[store.dimension(spec) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)])
+        marts = MartFolder(spark, folder)
+        return cls(marts.fact(), *map(marts.dimension, scd2.SPECS))
 
     def as_of(self) -> DataFrame:
         """Every play with the attributes valid on its load date."""
@@ -298,45 +298,53 @@ def refresh_marts(raw: DataFrame, marts_folder: str, loaded_on: date | None = No
     """Gate, stage, extend and check: the daily transform run.
 
     Gate 1 checks the raw table, gate 2 its staging view.  If both pass, the
-    rows whose play the marts lack are added to the stored star, and gate 3
-    checks the result.  Only if it passes too does the addition count, in all
-    four marts at once; otherwise they stay as they were.  Raw tables only grow,
-    and gate 1 admits each play once, so the marts equal a full build, whatever
-    the order of loads, and a repeated run adds nothing.  A caller that knows
-    that only rows of one load date are new passes it as ``loaded_on``; then
-    only that date is searched for plays that the marts lack.
+    changes that plays missing from the marts bring are written aside, and gate 3
+    checks the marts as they would be.  Only if it passes too do the changes
+    replace the load dates and parts they touch; otherwise the marts stay as they
+    were.  The marts equal a full build, whatever the order of loads, and a
+    repeated run changes nothing.
+
+    A caller that knows that only rows of one load date are new passes it as
+    ``loaded_on``.  Then the gates look at that date's rows, stored rows with the
+    same keys and the parts that change, so a run costs as much as its day.
 
     Returns the report rows of every gate that ran, with ``rows_checked``.
     """
     return raw.sparkSession.createDataFrame(gated_refresh(raw, marts_folder, loaded_on), _REPORT)
 
 
+def _loaded_on(raw: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """Rows of one load date, and the same with rows of other dates that repeat their keys."""
+    is_day = F.col("date_appended").eqNullSafe(F.lit(day))
+    rows = raw.where(is_day)
+    others = raw.where(~is_day & in_intervals("time_track_key", key_intervals(rows)))
+    return rows, rows.unionByName(others.join(rows.select("time_track_key"), "time_track_key", "left_semi").select(*raw.columns))
+
+
 def gated_refresh(raw: DataFrame, marts_folder: str, loaded_on: date | None = None) -> list[Row]:
     """``refresh_marts`` for callers that act on the report: its rows, at most one per declared check."""
     spark, checks = raw.sparkSession, quality.play_table_checks()
+    day, checked = (None, raw) if loaded_on is None else _loaded_on(raw, loaded_on)
     # One job for both gates on plays, as they share their aggregates; each has one row per declared check.
-    source = quality.counted_check_report(raw, "raw_plays", checks)
-    staging = quality.counted_check_report(register_staging(raw), "stg_plays", checks)
+    source = quality.counted_check_report(checked, "raw_plays", checks)
+    staging = quality.counted_check_report(register_staging(checked), "stg_plays", checks)
     both = source.unionByName(staging).collect()
     report = [row for row in both if row["table_name"] == "raw_plays"]
     if all(row["passed"] for row in report):
         report = both
     if len(report) == len(both) and all(row["passed"] for row in both):
-        store = StarStore(spark, marts_folder)
-        bounds = F.max("date_appended"), F.min("time_track_key"), F.max("time_track_key")
-        if loaded_on is None:
-            new = write_table(unseen_rows(raw, store.fact()), run_folder(spark, "new-plays"))
+        marts = MartFolder(spark, marts_folder)
+        new = write_table(unseen_rows(raw, marts.fact()), run_folder(spark, "new-plays")) if day is None else day
+        changes = marts.stage(new)
+        if day is None:
+            after = {name: table.preview(changes[name]) for name, table in marts.tables.items()}
         else:
-            # The store drops known plays, and versions that it already holds count once.
-            new = raw.where(F.col("date_appended") == F.lit(loaded_on))
-        newest, least, greatest = new.agg(*bounds).first()
-        added = [] if newest is None else [store.write(new, newest, least, greatest)]
-        dims = [store.versions(spec, *added) for spec in (scd2.TRACKS, scd2.ARTISTS, scd2.ALBUMS)]
-        marts = quality.counted_mart_check_report(store.fact(*added), *dims).collect()
-        report = both + marts
-        if all(row["passed"] for row in marts):
-            for part in added:
-                store.commit(part)
+            after = {name: change.rows for name, change in changes.items()}
+            after[FACT] = after[FACT].join(day.select("time_track_key"), "time_track_key", "left_semi")
+        found = quality.counted_mart_check_report(after[FACT], *[after[name] for name in scd2.SPECS]).collect()
+        report = both + found
+        if all(row["passed"] for row in found):
+            marts.publish(changes)
     return report
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators import documents, metrics, polls, quality, sessions
-from tunemart.operators.keys import first_load_per_key, key_bounds, unseen_rows
+from tunemart.operators.keys import first_load_per_key, key_intervals, unseen_rows
 from tunemart.operators.ranking import most_recent
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.storage import write_table
@@ -113,7 +113,7 @@ def unseen_poll_plays(spark: SparkSession, folder: str) -> DataFrame:
         "poll_id", F.col("play_key").alias("time_track_key"), "track_id",
         F.col("played_date").alias("played_at"), F.col("load_date").alias("date_appended"),
     )
-    return unseen_rows(plays, inputs.raw, key_range=key_bounds(plays))
+    return unseen_rows(plays, inputs.raw, intervals=key_intervals(plays))
 
 
 ARTIST_SNAPSHOT_DAILY_SQL = f"SELECT * FROM {ARTIST_DAILY_SQL}"

@@ -1,28 +1,14 @@
-"""Writing and reading the tables the jobs produce.
-
-Plain Parquet has no MERGE and cannot overwrite a folder that is being read,
-so refreshed tables are written as new versions.  A version becomes current
-only after its files are complete: the commit log (a tiny Parquet table) is
-appended after the data write.  A reader takes the newest committed version,
-so a job that dies mid-write leaves the previous version in place.
-"""
+"""Writing and reading the Parquet tables that the jobs produce."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("folder", T.StringType()),
-    T.StructField("tag", T.StringType()),
-])
-
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by the output partition columns before a partitioned write.
@@ -38,8 +24,7 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 def missing_path(exc: Exception) -> bool:
     """True when a read failed only because the table does not exist yet."""
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+    return isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -93,172 +78,3 @@ def append_row(spark: SparkSession, path: str, schema: T.StructType, values: Seq
     """Append one row to a small log table; literals need no Python worker."""
     row = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(values, schema.fields, strict=True)]
     spark.range(0, 1, 1, 1).select(*row).write.mode("append").parquet(path)
-
-
-class VersionedTable:
-    """A table stored as committed versions below one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: Sequence[str] = (),
-                 sort_by: Sequence[str] = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self.sort_by = tuple(sort_by)
-        self._head = None
-
-    def _commits(self) -> DataFrame:
-        return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-
-    def head(self):
-        """(version, folder, tag) of the newest commit, or None."""
-        if self._head is not None:
-            return self._head
-        try:
-            row = self._commits().orderBy(F.desc("version")).first()
-        except Exception as exc:  # no commit log yet
-            if missing_path(exc):
-                return None
-            raise
-        self._head = None if row is None else (row["version"], row["folder"], row["tag"])
-        return self._head
-
-    def read(self) -> DataFrame:
-        """The current version; an empty table before the first commit."""
-        head = self.head()
-        names = [f.name for f in self.schema.fields]
-        if head is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(head[1]).select(*names)
-
-    def commit(self, df: DataFrame, tag: str = "") -> DataFrame:
-        """Write ``df`` as the next version and make it current."""
-        head = self.head()
-        version = 0 if head is None else head[0] + 1
-        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        rows = clustered(df.select(*[f.name for f in self.schema.fields]), self.partition_by)
-        rows = _sorted(rows, self.sort_by, self.partition_by)
-        writer = rows.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(folder)
-        log = self.spark.createDataFrame([(version, folder, tag)], _COMMITS)
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        self._head = (version, folder, tag)
-        return self.read()
-
-
-_DIM_COMMITS = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("open_folder", T.StringType()),
-    T.StructField("closed_folders", T.ArrayType(T.StringType())),
-    T.StructField("tag", T.StringType()),
-])
-_STATE = "_state"
-
-
-@dataclass(frozen=True)
-class HistoryState:
-    """Which folders hold a history's open and closed versions."""
-
-    open_folder: str | None = None
-    closed_folders: tuple[str, ...] = ()
-
-
-class HistoryTable:
-    """A type-2 history stored as open versions plus append-only closed versions.
-
-    Under loads that arrive in date order only an entity's open version ever
-    changes, so a refresh writes the open set (one row per entity) and the
-    versions it closed, never the whole history.  Both go to one new folder
-    in a single write, split by a ``_state`` partition column.  A
-    ``HistoryState`` names the folder holding the current open versions and
-    the folders holding closed ones; committing a state (one commit-log row)
-    makes a refresh visible all at once, and a run that dies before its
-    commit leaves the table as it was.  Callers that commit several tables
-    together (the daily replay) keep the states in their own log instead.
-    The closed folders are folded into one when there are more than
-    ``max_closed_folders``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, max_closed_folders: int = 32):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.max_closed_folders = max_closed_folders
-        self._state = None
-
-    def state(self) -> HistoryState:
-        """The newest committed state (empty before the first commit)."""
-        if self._state is not None:
-            return self._state
-        try:
-            row = self.spark.read.schema(_DIM_COMMITS).parquet(f"{self.root}/_commits") \
-                .orderBy(F.desc("version")).first()
-        except Exception as exc:
-            if missing_path(exc):
-                row = None
-            else:
-                raise
-        self._version = -1 if row is None else row["version"]
-        self._state = HistoryState() if row is None else HistoryState(row["open_folder"], tuple(row["closed_folders"]))
-        return self._state
-
-    def _read(self, folders, state: str) -> DataFrame:
-        names = [f.name for f in self.schema.fields]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        stored = T.StructType([*self.schema.fields, T.StructField(_STATE, T.StringType())])
-        # One read per folder: each is its own partitioned root.
-        parts = [self.spark.read.schema(stored).parquet(f).where(F.col(_STATE) == state).select(*names)
-                 for f in folders]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def read_open(self, state: HistoryState | None = None) -> DataFrame:
-        state = state or self.state()
-        return self._read([state.open_folder] if state.open_folder else [], "open")
-
-    def read(self, state: HistoryState | None = None) -> DataFrame:
-        state = state or self.state()
-        return self.read_open(state).unionByName(self._read(list(state.closed_folders), "closed"))
-
-    def _write(self, df: DataFrame) -> str:
-        folder = f"{self.root}/part-{uuid.uuid4().hex[:12]}"
-        rows = df.select(*[f.name for f in self.schema.fields]).withColumn(
-            _STATE, F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed")))
-        rows.write.mode("errorifexists").partitionBy(_STATE).parquet(folder)
-        return folder
-
-    def write_replace(self, df: DataFrame) -> HistoryState:
-        """Write ``df`` (a whole history); returns the state, not yet committed."""
-        folder = self._write(df)
-        return HistoryState(folder, (folder,))
-
-    def write_extend(self, state: HistoryState, open_df: DataFrame, newly_closed: DataFrame) -> HistoryState:
-        """Write a new open set and the versions it closed; returns the new state."""
-        folder = self._write(open_df.unionByName(newly_closed))
-        closed = [*state.closed_folders, folder]
-        if len(closed) > self.max_closed_folders:
-            closed = [self._write(self._read(closed, "closed"))]
-        return HistoryState(folder, tuple(closed))
-
-    def commit(self, state: HistoryState, tag: str = "") -> DataFrame:
-        """Make ``state`` current with one commit-log row."""
-        self.state()
-        self._version += 1
-        row = (self._version, state.open_folder, list(state.closed_folders), tag)
-        self.spark.createDataFrame([row], _DIM_COMMITS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_commits")
-        self._state = state
-        return self.read(state)
-
-    def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``df`` (a whole history) the table's content."""
-        return self.commit(self.write_replace(df), tag)
-
-    def extend(self, open_df: DataFrame, newly_closed: DataFrame, tag: str = "") -> DataFrame:
-        """Commit a new open set (NULL ``valid_to``) and add the versions it closed."""
-        return self.commit(self.write_extend(self.state(), open_df, newly_closed), tag)
