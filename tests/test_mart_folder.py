@@ -83,7 +83,7 @@ def test_a_run_stopped_between_marts_is_completed_by_the_next(spark, marts):
 
 
 def test_partitions_that_lose_all_rows_end_up_empty(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "fact"), schemas.FACT_PLAYLOG, by="date_appended")
+    table = PartitionedTable(spark, str(tmp_path / "fact"), schemas.FACT_PLAYLOG, "time_track_key", by="date_appended")
     plays = build_fact(raw_rows(spark, [dict(time_track_key=f"k{i}", track_id="T", date_appended=d(f"2024-01-0{i}")) for i in (1, 2, 3)]))
     assert table.read().isEmpty()
     table.replace(plays)

@@ -7,14 +7,14 @@ import math
 import duckdb
 import pytest
 
-from tunemart.plans import marts, polls, reports
+from tunemart.plans import marts, polls, repairs, reports
 
 TABLES = ("raw_plays", "play_polls", "artist_snapshots", "album_snapshots")
-MODULES = (marts, reports, polls)
+MODULES = (marts, reports, polls, repairs)
 JOBS = sorted(
     ((module, name)
      for module in MODULES
-    for name in dir(module)
+     for name in dir(module)
      if not name.startswith("_") and hasattr(module, f"{name.upper()}_SQL") and callable(getattr(module, name))),
     key=lambda job: job[1],
 )

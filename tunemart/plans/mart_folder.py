@@ -31,10 +31,10 @@ class MartFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.tables = {
-            name: PartitionedTable(spark, f"{self.folder}/{name}", schema, hashed=scd2.SPECS[name].key, parts=parts)
+            name: PartitionedTable(spark, f"{self.folder}/{name}", schema, scd2.SPECS[name].key, parts=parts)
             for name, schema in DIM_SCHEMAS.items()}
         self.tables[FACT] = PartitionedTable(
-            spark, f"{self.folder}/{FACT}", schemas.FACT_PLAYLOG, by="date_appended", sort_by=("time_track_key",))
+            spark, f"{self.folder}/{FACT}", schemas.FACT_PLAYLOG, "time_track_key", by="date_appended", sort_by=("time_track_key",))
 
     def fact(self) -> DataFrame:
         return self.tables[FACT].read()
@@ -44,8 +44,7 @@ class MartFolder:
 
     def replace_dimension(self, spec: scd2.DimensionSpec, dim: DataFrame) -> DataFrame:
         """Store ``dim`` as the whole dimension (a first or full build)."""
-        self.tables[spec.name].replace(dim)
-        return self.dimension(spec.name)
+        return self.tables[spec.name].replace(dim)
 
     def _dimension_change(self, spec: scd2.DimensionSpec, raw: DataFrame) -> Change:
         table = self.tables[spec.name]
@@ -59,7 +58,7 @@ class MartFolder:
         # Pairs of load dates: as few as the calendar has.
         dates = changed.select("date_appended", "replaced_date").distinct().collect()
         left = {row["replaced_date"] for row in dates} - {None}
-        values = sorted({row["date_appended"] for row in dates} | left)
+        values = [*{row["date_appended"] for row in dates} | left]
         kept = table.read(values).join(changed.select("time_track_key"), "time_track_key", "left_anti")
         return table.stage(kept.unionByName(changed.drop("replaced_date")), values, may_empty=bool(left))
 

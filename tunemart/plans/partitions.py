@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,57 +32,82 @@ class Change:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table below ``path``, partitioned by the column ``by``.
+    """A table below ``path`` whose rows all have a ``key``, partitioned by the column ``by``.
 
-    With ``hashed``, partitions are made by a hash of that id: ``by`` is then a number
-    below ``parts``, which readers of the table do not see.  ``parts`` must stay what it
-    was when the table was first written; choose it so that a part has some 100 MB.
+    Without ``by``, partitions are made by a hash of the key: a number below ``parts``,
+    which ``read`` leaves out.  ``parts`` must stay what it was when the table was first
+    written; choose it so that a part has some 100 MB.
+
+    Dynamic overwrite never touches a partition that has no new rows.  One that loses its
+    last row therefore keeps a row without a key, which ``read`` leaves out too.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    by: str = "part"
-    hashed: str | None = None
+    key: str
+    by: str | None = None
     parts: int = 8
     sort_by: Sequence[str] = ()
 
+    @property
+    def column(self) -> str:
+        return self.by or "part"
+
     def _stored(self) -> DataFrame:
-        fields = self.schema.fields if self.hashed is None else [*self.schema.fields, T.StructField(self.by, T.IntegerType())]
-        return read_or_empty(self.spark, self.path, T.StructType(fields))
+        fields = self.schema.fields if self.by else [*self.schema.fields, T.StructField("part", T.IntegerType())]
+        return read_or_empty(self.spark, self.path, T.StructType(fields)).where(F.col(self.key).isNotNull())
 
     def _placed(self, df: DataFrame) -> DataFrame:
-        return df if self.hashed is None else df.withColumn(self.by, F.pmod(F.xxhash64(self.hashed), F.lit(self.parts)).cast("int"))
+        return df if self.by else df.withColumn("part", F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
+
+    def _within(self, values: list) -> Column:
+        """True for rows of the given partitions, of which one may be NULL."""
+        column = F.col(self.column)
+        found = column.isin([v for v in values if v is not None])
+        return F.coalesce(found | column.isNull() if None in values else found, F.lit(False))
 
     def read(self, values: list | None = None) -> DataFrame:
         """The whole table, or only the partitions with the given values."""
-        stored = self._stored() if values is None else self._stored().where(F.col(self.by).isin(values))
+        stored = self._stored() if values is None else self._stored().where(self._within(values))
         return stored.select(*self.schema.names)
 
     def touched(self, df: DataFrame) -> list:
         """Values of the partitions to which rows of ``df`` belong: one per load date or part, never one per row."""
-        return sorted(row[0] for row in self._placed(df).select(self.by).distinct().collect())
+        return [row[0] for row in self._placed(df).select(self.column).distinct().collect()]
 
     def stage(self, df: DataFrame, values: list, may_empty: bool = True) -> Change:
         """Write the new content of some partitions, without changing the table."""
         rows = self._placed(df.select(*self.schema.names))
-        return Change(values, write_table(rows, run_folder(self.spark, "staged"), [self.by], sort_by=self.sort_by), may_empty)
+        return Change(values, write_table(rows, run_folder(self.spark, "staged"), [self.column], sort_by=self.sort_by), may_empty)
 
     def preview(self, change: Change) -> DataFrame:
         """The table as it would be after a change."""
-        kept = self._stored().where(~F.col(self.by).isin(change.values))
+        kept = self._stored().where(~self._within(change.values))
         return kept.unionByName(change.rows).select(*self.schema.names)
 
     def publish(self, change: Change) -> None:
         """Put a staged change in place of its partitions; doing it again changes nothing."""
-        filled = {row[0] for row in change.rows.select(self.by).distinct().collect()} if change.may_empty else set(change.values)
-        if filled:
-            writer = change.rows.sortWithinPartitions(self.by, *self.sort_by).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.by).parquet(self.path)
-        for value in set(change.values) - filled:
-            # Spark leaves partitions without new rows as they were; an empty file takes the place of their rows.
-            change.rows.drop(self.by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{self.by}={value}")
-
-    def replace(self, df: DataFrame) -> None:
-        """Make ``df`` the whole content."""
-        self.publish(self.stage(df, self.touched(df.unionByName(self.read()))))
+        rows = change.rows
+        if change.may_empty:
+            filled = {row[0] for row in rows.select(self.column).distinct().collect()}
+            kind = T.StructType([rows.schema[self.column]])
+            emptied = self.spark.createDataFrame([(value,) for value in change.values if value not in filled], kind)
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        writer = rows.sortWithinPartitions(self.column, *self.sort_by).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the whole content, and return it as stored."""
+        values = self._placed(df).select(self.column).union(self._stored().select(self.column)).distinct()
+        self.publish(self.stage(df, [row[0] for row in values.collect()]))
+        return self.read()
+
+    def difference(self, change: Change) -> tuple[int, int]:
+        """How many rows a change removes and how many it adds; equal rows count as often as they occur."""
+        names = self.schema.names
+        before = self.read(change.values).withColumn("surplus", F.lit(1))
+        both = before.unionByName(change.rows.select(*names).withColumn("surplus", F.lit(-1)))
+        surplus = both.groupBy(*names).agg(F.sum("surplus").alias("surplus"))
+        removed, added = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1))
+        return tuple(n or 0 for n in surplus.agg(removed, added).first())

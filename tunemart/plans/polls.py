@@ -12,8 +12,9 @@ from tunemart.operators import documents, metrics, polls, quality, sessions
 from tunemart.operators.keys import first_load_per_key, key_intervals, unseen_rows
 from tunemart.operators.ranking import most_recent
 from tunemart.plans.inputs import Inputs
-from tunemart.plans.storage import write_table
-from tunemart.schemas import WIDE_COLUMNS
+from tunemart.plans.partitions import PartitionedTable
+from tunemart.plans.storage import append_table, read_or_empty
+from tunemart.schemas import RAW_PLAYS, WIDE_COLUMNS
 from tunemart.session import run_folder
 
 # ---------------------------------------------------------------- SQL pieces
@@ -231,16 +232,19 @@ def release_date_check(spark: SparkSession, folder: str) -> DataFrame:
 BACKFILL_RAW_FROM_POLLS_SQL = f"SELECT * FROM {FIRST_LOADS_SQL}"
 
 
-def backfill_raw(inputs: Inputs) -> DataFrame:
-    """One row per play key over all valid poll items: the first load wins."""
-    return first_load_per_key(flattened(inputs))
+def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A raw play table without keyless rows, by load date."""
+    return PartitionedTable(spark, path, RAW_PLAYS, "time_track_key", by="date_appended", sort_by=("time_track_key",))
+
+
+def backfill_raw(inputs: Inputs, path: str) -> DataFrame:
+    """Make the raw table at ``path`` hold one row per play key over all valid poll items: the first load wins."""
+    return raw_table(inputs.spark, path).replace(first_load_per_key(flattened(inputs)))
 
 
 def backfill_raw_from_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the raw table from all landed polls into a new raw folder."""
-    rows = backfill_raw(Inputs.open(spark, folder))
-    return write_table(rows, f"{run_folder(spark, 'backfill')}/raw_plays", ["date_appended"], mode="overwrite",
-                       sort_by=["time_track_key"])
+    """Rebuild the raw table from all landed polls."""
+    return backfill_raw(Inputs.open(spark, folder), f"{run_folder(spark, 'backfill')}/raw_plays")
 
 
 _OTHER_RAW = [c for c in WIDE_COLUMNS if c not in ("time_track_key", "date_appended")]
@@ -249,17 +253,21 @@ DEDUPE_RAW_HISTORY_SQL = f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number()
   FROM raw_plays WHERE time_track_key IS NOT NULL) WHERE rn = 1"""
 
 
-def dedupe_raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Repair the raw table: one row per key (first load), keyless rows set aside.
+def dedupe_raw(raw: DataFrame, path: str, quarantine_path: str) -> DataFrame:
+    """Make the raw table at ``path`` hold the first load of each key of ``raw``; keyless rows are set aside.
 
-    The repaired table and the quarantined keyless rows are written to a new
-    run folder; the source table is never modified in place.
+    ``raw`` may be that same table: its new content is complete before any of it is replaced.
+    Rows that were set aside before are not added again.
     """
-    raw = Inputs.open(spark, folder).raw
-    out = run_folder(spark, "dedupe_raw")
-    write_table(raw.where(F.col("time_track_key").isNull()), f"{out}/quarantine_no_key")
-    return write_table(first_load_per_key(raw), f"{out}/raw_plays", ["date_appended"], mode="overwrite",
-                       sort_by=["time_track_key"])
+    keyless = raw.where(F.col("time_track_key").isNull())
+    append_table(keyless.exceptAll(read_or_empty(raw.sparkSession, quarantine_path, raw.schema)), quarantine_path)
+    return raw_table(raw.sparkSession, path).replace(first_load_per_key(raw))
+
+
+def dedupe_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair the raw table: one row per key (first load), keyless rows set aside."""
+    work = run_folder(spark, "dedupe_raw")
+    return dedupe_raw(Inputs.open(spark, folder).raw, f"{work}/raw_plays", f"{work}/quarantine_no_key")
 
 
 LOAD_HIGH_WATER_SQL = """SELECT table_name, high_water, CAST(high_water - INTERVAL 1 DAY AS DATE) AS lookback_cutoff,
