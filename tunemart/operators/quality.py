@@ -120,6 +120,38 @@ def counted_check_report(df: DataFrame, table_name: str, checks: Sequence[Check]
               FROM (SELECT {", ".join(lookups)} FROM (SELECT {", ".join(counts)} FROM {{checked}})))""", checked=df, **parents)
 
 
+def check_history(df: DataFrame, checks: Sequence[Check], day: str = "date_appended") -> DataFrame:
+    """What checks on rows and unique columns would have found after each load day.
+
+    Returns load_date, column_name, check_name, failures (in all rows up to that day),
+    new_failures and passed, for every day of ``df``.  Rows without a day count from the
+    start.  Failures are counted on the day that brings them and then added up, so the
+    table is read once per unique column and once for all other checks.
+    """
+    start = F.lit("0001-01-01").cast("date")
+    dated = df.withColumn("_day", F.coalesce(F.col(day), start))
+    by_row = {f"failures_{i}": check for i, check in enumerate(checks) if check.check != "unique"}
+    counted = dated.groupBy("_day").agg(*(
+        F.expr(f"count_if({check.violates or ROW_RULES[check.check].format(column=check.column)})").alias(name) for name, check in by_row.items()))
+    cells = [F.struct(F.lit(c.column).alias("column_name"), F.lit(c.check).alias("check_name"), F.col(name).alias("n")) for name, c in by_row.items()]
+    found = counted.select("_day", F.inline(F.array(*cells)))
+    for check in (c for c in checks if c.check == "unique"):
+        # A value fails from its second row on; it has one entry per day, however often it repeats.
+        days = dated.where(F.col(check.column).isNotNull()).groupBy(check.column, "_day").agg(F.count("*").alias("n"))
+        ordered = F.array_sort(F.collect_list(F.struct("_day", "n")))
+        repeated = days.groupBy(check.column).agg(F.sum("n").alias("rows"), ordered.alias("days")).where("rows > 1")
+        second = F.when(F.col("days")[0]["n"] > 1, F.col("days")[0]["_day"]).otherwise(F.get("days", 1)["_day"])
+        arrived = repeated.select(second.alias("_day")).groupBy("_day").agg(F.count("*").alias("n"))
+        every_day = counted.select("_day").join(arrived, "_day", "left")
+        found = found.unionByName(every_day.select("_day", F.lit(check.column).alias("column_name"), F.lit(check.check).alias("check_name"), F.coalesce("n", F.lit(0)).alias("n")))
+    of_check = Window.partitionBy("column_name", "check_name")
+    up_to_day = of_check.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = found.withColumn("failures", F.sum("n").over(up_to_day)).where(F.col("_day") != start)
+    before = F.coalesce(F.lag("failures").over(of_check.orderBy("_day")), F.lit(0))
+    return total.select(
+        F.col("_day").alias("load_date"), "column_name", "check_name", "failures", (F.col("failures") - before).alias("new_failures"), (F.col("failures") == 0).alias("passed"))
+
+
 def all_passed(report: DataFrame) -> bool:
     """True when every check of a report passed (one small aggregate)."""
     return report.agg(F.coalesce(F.min(F.col("passed").cast("int")), F.lit(1))).first()[0] == 1

@@ -248,6 +248,29 @@ def source_checks(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_report(Inputs.open(spark, folder).raw, "raw_plays", quality.play_table_checks())
 
 
+def _check_history_sql() -> str:
+    conditions = [(c, "not_null", f"{c} IS NULL") for c in quality.REQUIRED_PLAY_COLUMNS]
+    conditions += [(c, "between_0_100", f"{c} < 0 OR {c} > 100") for c in quality.POPULARITY_COLUMNS]
+    conditions.append(("album_total_tracks", "non_negative", "album_total_tracks < 0"))
+    parts = [f"SELECT load_date, '{c}' AS column_name, '{check}' AS check_name, count(*) FILTER (WHERE {rule}) AS failures FROM s GROUP BY ALL"
+             for c, check, rule in conditions]
+    parts.append("""SELECT load_date, 'time_track_key', 'unique', count(*) FILTER (WHERE n > 1) FROM
+        (SELECT load_date, time_track_key, count(time_track_key) AS n FROM s GROUP BY ALL) GROUP BY ALL""")
+    return f"""WITH d AS (SELECT DISTINCT date_appended AS load_date FROM raw_plays WHERE date_appended IS NOT NULL),
+s AS (SELECT d.load_date, r.* FROM d JOIN raw_plays r ON r.date_appended IS NULL OR r.date_appended <= d.load_date),
+f AS ({" UNION ALL ".join(parts)})
+SELECT *, failures - coalesce(lag(failures) OVER (PARTITION BY column_name, check_name ORDER BY load_date), 0) AS new_failures,
+  failures = 0 AS passed FROM f"""
+
+
+CHECK_HISTORY_SQL = _check_history_sql()
+
+
+def check_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the eleven declared checks would have found in the raw table after each load day."""
+    return quality.check_history(Inputs.open(spark, folder).raw, quality.play_table_checks())
+
+
 def staging_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven declared checks on the staging view."""
     staged = register_staging(Inputs.open(spark, folder).raw)
