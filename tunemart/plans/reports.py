@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators import documents, gaps, metrics, quality, ranking, scd2, star
+from tunemart.operators.affinity import artist_affinity as affinity
+from tunemart.operators.affinity import credits
+from tunemart.operators.editions import song_editions as editions
 from tunemart.operators.fact import build_fact
 from tunemart.operators.transitions import track_transitions
 from tunemart.plans.inputs import Inputs
@@ -21,6 +24,7 @@ from tunemart.plans.marts import (
     STAR_AS_OF_SQL,
     Star,
 )
+from tunemart.sources.tables import read_poll_credits, table_path
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -248,6 +252,22 @@ def top_tracks_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.top_per_group(fact.withColumn("month", metrics.month_of()), "month", "track_id", 10)
 
 
+# ---------------------------------------------------------------- songs and artists
+def song_editions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every track id with the song it is an edition of, and the plays of both."""
+    raw = Inputs.open(spark, folder).raw
+    return editions(raw, build_fact(raw))
+
+
+def artist_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every artist rated by closeness to the listener's taste through shared credits, with its latest name."""
+    inputs = Inputs.open(spark, folder)
+    plays = build_fact(inputs.raw).groupBy("artist_id").agg(F.count("*").alias("plays"))
+    names = inputs.artists.groupBy(F.col("id").alias("artist_id")).agg(F.max_by("name", "fetched_at").alias("artist_name"))
+    rated = affinity(credits(read_poll_credits(spark, table_path(folder, "play_polls"))), plays)
+    return rated.join(names, "artist_id", "left").select("artist_id", "artist_name", "plays", "affinity")
+
+
 # ---------------------------------------------------------------- approximate
 def approx_unique_tracks_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per play day: plays and an estimate of distinct songs (HyperLogLog++)."""

@@ -29,6 +29,11 @@ def read_play_polls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PLAY_POLLS_READ).parquet(path)
 
 
+def read_poll_credits(spark: SparkSession, path: str) -> DataFrame:
+    """Landed payloads with the track's own artists too, which other jobs do not read."""
+    return spark.read.schema(schemas.PLAY_POLLS).parquet(path)
+
+
 def read_artist_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Artist documents, one row per fetch."""
     return spark.read.schema(schemas.ARTIST_SNAPSHOTS).parquet(path)
