@@ -81,4 +81,4 @@ def test_heavy_hitters(spark):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.track_id, int(r.est_plays)) for r in approx_top(df, "track_id", 10).collect()]
     assert sorted(got, key=lambda kv: (-kv[1], kv[0])) == want
-    assert approx_top(df, "track_id", 10, tracked=1000).orderBy(F.desc("est_plays")).first().track_id == "hit"
+    assert approx_top(df, "track_id", 10, error=0.0035).orderBy(F.desc("est_plays")).first().track_id == "hit"

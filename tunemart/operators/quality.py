@@ -231,10 +231,13 @@ def offending_values(raw: DataFrame, columns: Sequence[str], violates: Callable[
 
 
 def repeated_keys(raw: DataFrame, key: str = "time_track_key", date_col: str = "date_appended") -> DataFrame:
-    """Keys loaded more than once, with load dates and whether the copies agree."""
+    """Keys loaded more than once, with load dates and whether the copies agree.
+
+    Few keys repeat, so these are found first and only their rows are compared.
+    """
     whole = F.struct(*[F.col(c) for c in raw.columns])
     return (
-        raw.where(F.col(key).isNotNull()).groupBy(key)
+        raw.join(check_unique(raw, key).select(key), key, "left_semi").select(*raw.columns).groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
             F.count_distinct(date_col).alias("load_dates"),
@@ -242,7 +245,6 @@ def repeated_keys(raw: DataFrame, key: str = "time_track_key", date_col: str = "
             F.max(date_col).alias("last_load"),
             F.min(whole).eqNullSafe(F.max(whole)).alias("identical"),
         )
-        .where(F.col("occurrences") > 1)
     )
 
 

@@ -7,6 +7,8 @@ plays collapse inside each task before the shuffle; the ordered limit runs as
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,13 +51,15 @@ def top_per_group(df: DataFrame, group: str, key: str, k: int = 10, count_name:
     )
 
 
-def approx_top(df: DataFrame, key: str, k: int = 10, tracked: int = 100_000) -> DataFrame:
+def approx_top(df: DataFrame, key: str, k: int = 10, error: float = 1e-5) -> DataFrame:
     """The k keys with most rows and their estimated counts, from one pass.
 
-    Every task keeps a frequent-items sketch of at most ``tracked`` keys, and
-    the sketches are merged.  Counts are exact up to about 100,000 different
-    keys; beyond that they are off by at most about 3.5 / ``tracked`` of all rows.
+    Counts are off by at most about ``error`` of all rows: by less than 1% for a key
+    that has a thousandth of them, with the default.  Every task keeps a frequent-items
+    sketch whose size follows from ``error`` alone, and the sketches are merged.  Up to
+    that many different keys, counts are exact.
     """
+    tracked = math.ceil(3.5 / error)
     top = df.where(F.col(key).isNotNull()).agg(F.expr(f"approx_top_k({key}, {k}, {tracked})").alias("top"))
     return top.select(F.inline("top")).select(F.col("item").alias(key), F.col("count").cast("double").alias("est_plays"))
 
