@@ -27,10 +27,10 @@ SHINGLE_WORDS = 5
 BAND_ROWS = 6
 MISSED = 1 / 200_000
 
-# A crowded bucket is compared in blocks of about so many sets, each pair of blocks in one place.
-BLOCK = 250
-# About so many bucket members are handed to a task at once.
-BUNDLE = 1_000
+# A crowded bucket is compared in blocks of about so many sets and shingles, each pair of blocks in one place.
+BLOCK, BLOCK_SHINGLES = 250, 1_000_000
+# About so many bucket members and shingles are handed to a task at once.
+BUNDLE, BUNDLE_SHINGLES = 1_000, 4_000_000
 
 
 def band_count(least_percent: int) -> int:
@@ -171,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     usable = signatures.where("n_shingles > 0 and doc_id is not null")
     sets = saved(usable.groupBy(digest).agg(F.min("doc_id").alias("set_id"), F.first("bands").alias("bands")), "sets")
     in_bands = sets.select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    buckets = in_bands.groupBy("band").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot")).where("size > 1")
+    buckets = in_bands.groupBy("band").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), F.min("set_id").alias("pivot")).where("size > 1")
     members = saved(in_bands.join(saved(buckets, "buckets"), "band"), "members")
     wanted = members.select(F.col("set_id").alias("doc_id")).distinct()
     texts = saved(docs.join(wanted.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
@@ -183,15 +183,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     found = connected_components(links)
     placed = members.where("size > 2").join(found, F.col("set_id") == F.col("id"), "left").select(
-        "band", "size", "set_id", F.coalesce("component", "set_id").alias("component"))
+        "band", "size", "shingles", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("component"))
     unsettled = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("band")
     blocks = (
         placed.join(saved(unsettled, "unsettled-buckets"), "band")
-        .withColumn("shares", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn("share", F.pmod(F.xxhash64("set_id"), "shares").cast("int"))
+        .withColumn("shares", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int"))
+        .withColumn("share", F.pmod(F.xxhash64("set_id"), "shares").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .select("set_id", "component", "band", F.least("share", "other").alias("share_a"), F.greatest("share", "other").alias("share_b")))
+        .select("set_id", "component", "n_shingles", "band", F.least("share", "other").alias("share_a"), F.greatest("share", "other").alias("share_b")))
     blocks = saved(blocks, "unsettled-members")
-    bundle = F.pmod(F.xxhash64("band", "share_a", "share_b"), F.lit(blocks.count() // BUNDLE + 1)).alias("bundle")
+    rows, shingles = blocks.agg(F.count("*"), F.sum("n_shingles")).first()
+    bundles = max(rows // BUNDLE, (shingles or 0) // BUNDLE_SHINGLES) + 1
+    bundle = F.pmod(F.xxhash64("band", "share_a", "share_b"), F.lit(bundles)).alias("bundle")
     compared = blocks.join(texts.withColumnRenamed("doc_id", "set_id").hint("merge"), "set_id").select("*", bundle)
 
     def ties(rows: pd.DataFrame) -> pd.DataFrame:
