@@ -15,8 +15,9 @@ from tunemart.llm.shared import saved
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    return language_id.accepted(docs, language_id.train(docs))
+    """Drop documents whose language cannot be told; where none is labelled, nothing can be learned and all stay."""
+    model = language_id.train(docs)
+    return docs if model.languages == [language_id.UNDETERMINED] else language_id.accepted(docs, model)
 
 
 def well_made(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,9 +27,10 @@ def well_made(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, whether or not ids are missing or repeated."""
-    rows = saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
-    copies = minhash_dedup.near_duplicates(rows, "row_key", least_percent=80).where("not kept").select(F.col("doc_id").alias("row_key"))
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row_key"), whole), "numbered-documents")
+    groups = minhash_dedup.near_duplicates(rows.select("row_key", "row.text"), "row_key", least_percent=80)
+    return rows.join(groups.where("not kept").select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
