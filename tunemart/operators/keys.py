@@ -43,6 +43,28 @@ def first_load_per_key(
     return picked.select(*out)
 
 
+def by_key_range(df: DataFrame, key: str = "time_track_key") -> DataFrame:
+    """Rows with a key, dealt to tasks by ranges of it.
+
+    A play key starts with the instant of the play, so a task gets plays of few days.
+    One shuffle then serves ``first_load_per_key`` as well as a write by load date.
+    """
+    return df.where(F.col(key).isNotNull()).repartitionByRange(key)
+
+
+def unseen_first_loads(batch: DataFrame, existing: DataFrame, intervals: list[tuple], key: str = "time_track_key",
+                       date_col: str = "date_appended") -> DataFrame:
+    """``first_load_per_key`` of the rows whose key does not occur in ``existing``.
+
+    Stored keys within ``intervals`` (see ``key_intervals``) join the batch as loads that
+    precede all others; keys whose first load is one of these are dropped.
+    """
+    seen = existing.select(key).where(in_intervals(key, intervals)).select(
+        F.lit(True).alias("_seen"), key, F.lit("0001-01-01").cast("date").alias(date_col))
+    both = seen.unionByName(batch.withColumn("_seen", F.lit(False)), allowMissingColumns=True)
+    return first_load_per_key(by_key_range(both, key), key, date_col, ["_seen", *batch.columns]).where(~F.col("_seen")).select(*batch.columns)
+
+
 def unseen_rows(batch: DataFrame, existing: DataFrame, key: str = "time_track_key",
                 intervals: list[tuple] | None = None) -> DataFrame:
     """Rows of ``batch`` whose key does not occur (non-null) in ``existing``.

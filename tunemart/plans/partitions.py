@@ -8,13 +8,13 @@ puts it in place of the touched partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunemart.plans.storage import read_or_empty, write_table
+from tunemart.plans.storage import CODEC, clustered, read_or_empty, write_table
 from tunemart.session import run_folder
 
 
@@ -76,10 +76,22 @@ class PartitionedTable:
         """Values of the partitions to which rows of ``df`` belong: one per load date or part, never one per row."""
         return [row[0] for row in self._placed(df).select(self.column).distinct().collect()]
 
-    def stage(self, df: DataFrame, values: list, may_empty: bool = True) -> Change:
-        """Write the new content of some partitions, without changing the table."""
-        rows = self._placed(df.select(*self.schema.names))
-        return Change(values, write_table(rows, run_folder(self.spark, "staged"), [self.column], sort_by=self.sort_by), may_empty)
+    def stage(self, df: DataFrame, values: list | None, may_empty: bool = True, grouped: bool = False) -> Change:
+        """Write the new content of some partitions, without changing the table.
+
+        Without ``values`` these are the partitions to which the rows belong.  For
+        ``grouped`` see ``write_table``.
+        """
+        rows = write_table(self._placed(df.select(*self.schema.names)), run_folder(self.spark, "staged"), [self.column],
+                           sort_by=self.sort_by, grouped=grouped)
+        return Change(self.touched(rows), rows, may_empty=False) if values is None else Change(values, rows, may_empty)
+
+    def put(self, df: DataFrame, values: list, may_empty: bool = True) -> None:
+        """``stage`` and ``publish`` in one write, for callers that look at nothing in between.
+
+        Old files give way only when all new ones are complete, so ``df`` may read this table.
+        """
+        self.publish(Change(values, clustered(self._placed(df.select(*self.schema.names)), [self.column]), may_empty))
 
     def preview(self, change: Change) -> DataFrame:
         """The table as it would be after a change."""
@@ -95,12 +107,17 @@ class PartitionedTable:
             emptied = self.spark.createDataFrame([(value,) for value in change.values if value not in filled], kind)
             rows = rows.unionByName(emptied, allowMissingColumns=True)
         writer = rows.sortWithinPartitions(self.column, *self.sort_by).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole content, and return it as stored."""
-        values = self._placed(df).select(self.column).union(self._stored().select(self.column)).distinct()
-        self.publish(self.stage(df, [row[0] for row in values.collect()]))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path, compression=CODEC)
+
+    def replace(self, df: DataFrame, grouped: bool = False) -> DataFrame:
+        """Make ``df`` the whole content, and return it as stored.  For ``grouped`` see ``write_table``."""
+        stored = self.touched(self.read())
+        if stored:
+            change = self.stage(df, None, grouped=grouped)
+            self.publish(replace(change, values=[*{*stored, *change.values}], may_empty=True))
+        else:
+            rows = self._placed(df.select(*self.schema.names))
+            self.publish(Change([], rows if grouped else clustered(rows, [self.column]), may_empty=False))
         return self.read()
 
     def difference(self, change: Change) -> tuple[int, int]:

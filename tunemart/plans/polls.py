@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.operators import documents, metrics, polls, quality, sessions
-from tunemart.operators.keys import first_load_per_key, key_intervals, unseen_rows
+from tunemart.operators.keys import by_key_range, first_load_per_key, key_intervals, unseen_rows
 from tunemart.operators.ranking import most_recent
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.partitions import PartitionedTable
@@ -239,7 +239,7 @@ def raw_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def backfill_raw(inputs: Inputs, path: str) -> DataFrame:
     """Make the raw table at ``path`` hold one row per play key over all valid poll items: the first load wins."""
-    return raw_table(inputs.spark, path).replace(first_load_per_key(flattened(inputs)))
+    return raw_table(inputs.spark, path).replace(first_load_per_key(by_key_range(flattened(inputs))), grouped=True)
 
 
 def backfill_raw_from_polls(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +261,7 @@ def dedupe_raw(raw: DataFrame, path: str, quarantine_path: str) -> DataFrame:
     """
     keyless = raw.where(F.col("time_track_key").isNull())
     append_table(keyless.exceptAll(read_or_empty(raw.sparkSession, quarantine_path, raw.schema)), quarantine_path)
-    return raw_table(raw.sparkSession, path).replace(first_load_per_key(raw))
+    return raw_table(raw.sparkSession, path).replace(first_load_per_key(by_key_range(raw)), grouped=True)
 
 
 def dedupe_raw_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Play rows are mostly ids and links, which this codec stores in much less space than Spark's default.
+CODEC = "zstd"
+
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by the output partition columns before a partitioned write.
@@ -53,25 +56,26 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
-                sort_by: Sequence[str] = ()) -> DataFrame:
+                sort_by: Sequence[str] = (), grouped: bool = False) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back from storage.
 
     ``sort_by`` orders rows inside each file, so row-group statistics on
-    those columns let later range filters skip data.
+    those columns let later range filters skip data.  ``grouped`` says that each
+    task holds few of the output partitions already, which saves a shuffle.
     """
-    writer = _sorted(clustered(df, partition_by), sort_by, partition_by).write.mode(mode)
+    writer = _sorted(df if grouped else clustered(df, partition_by), sort_by, partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=CODEC)
     return read_back(df.sparkSession, path, df)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Append ``df`` to a Parquet table; files appear only when the job commits."""
-    writer = _sorted(clustered(df, partition_by), sort_by, partition_by).write.mode("append")
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), grouped: bool = False) -> None:
+    """Append ``df`` to a Parquet table (see ``write_table``); files appear only when the job commits."""
+    writer = _sorted(df if grouped else clustered(df, partition_by), sort_by, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(path, compression=CODEC)
 
 
 def append_row(spark: SparkSession, path: str, schema: T.StructType, values: Sequence) -> None:
