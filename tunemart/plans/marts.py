@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunemart.operators import quality, scd2, star
 from tunemart.operators.fact import build_fact
-from tunemart.operators.keys import first_load_per_key, in_intervals, key_intervals, unseen_rows
+from tunemart.operators.keys import by_key_range, first_load_per_key, in_intervals, key_intervals, unseen_rows
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.mart_folder import FACT, MartFolder
 from tunemart.plans.storage import write_table
@@ -357,8 +357,11 @@ def gated_refresh(raw: DataFrame, marts_folder: str, loaded_on: date | None = No
         report = both
     if len(report) == len(both) and all(row["passed"] for row in both):
         marts = MartFolder(spark, marts_folder)
-        new = write_table(unseen_rows(raw, marts.fact()), run_folder(spark, "new-plays")) if day is None else day
-        changes = marts.stage(new)
+        new = day
+        if day is None:
+            new = raw if marts.fact().isEmpty() else write_table(unseen_rows(raw, marts.fact()), run_folder(spark, "new-plays"))
+        # The first gate has found a load date and a key of its own in every row.
+        changes = marts.stage(new, unique=True)
         if day is None:
             after = {name: table.preview(changes[name]) for name, table in marts.tables.items()}
         else:
@@ -387,7 +390,8 @@ def repair_raw(raw: DataFrame, folder: str) -> DataFrame:
     """Write each play's first sound load to ``folder/raw_plays`` and set unsound rows aside in ``folder/unsound_plays``."""
     sound = quality.sound_play()
     write_table(raw.where(~sound), f"{folder}/unsound_plays")
-    return write_table(first_load_per_key(raw.where(sound)), f"{folder}/raw_plays", ["date_appended"], sort_by=["time_track_key"])
+    firsts = first_load_per_key(by_key_range(raw.where(sound)))
+    return write_table(firsts, f"{folder}/raw_plays", ["date_appended"], sort_by=["time_track_key"], grouped=True)
 
 
 def refresh_repaired_star(spark: SparkSession, folder: str) -> DataFrame:
