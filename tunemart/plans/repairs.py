@@ -6,6 +6,7 @@ where equal rows count as often as they occur.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tunemart import schemas
 from tunemart.operators import scd2
 from tunemart.operators.fact import build_fact
-from tunemart.operators.keys import in_intervals, key_intervals
+from tunemart.operators.keys import by_key_range, in_intervals, key_intervals
 from tunemart.plans.ingest import stage_polls
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.mart_folder import FACT, MartFolder
@@ -43,9 +44,9 @@ def repair_marts(raw: DataFrame, marts: MartFolder) -> DataFrame:
     """
     star, changes = Star.from_raw(raw), {}
     for name, table in marts.tables.items():
-        full = write_table(getattr(star, name) if name != FACT else star.fact, run_folder(marts.spark, "full-build"))
-        values = {*table.touched(full), *table.touched(table.read())}
-        changes[name] = table.stage(full, [*values])
+        full = build_fact(by_key_range(raw)) if name == FACT else getattr(star, name)
+        change = table.stage(full, None, grouped=name == FACT)
+        changes[name] = replace(change, values=[*{*change.values, *table.touched(table.read())}], may_empty=True)
     return marts.spark.createDataFrame(_published(marts, changes), CHANGES)
 
 
