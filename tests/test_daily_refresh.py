@@ -11,7 +11,8 @@ from tunemart.operators.fact import build_fact
 from tunemart.operators.scd2 import SPECS, build_dimension
 from tunemart.plans.ingest import daily_runs
 from tunemart.plans.inputs import Inputs
-from tunemart.plans.marts import Star, refresh_marts, repair_raw
+from tunemart.plans.mart_folder import MartFolder
+from tunemart.plans.marts import Star, refresh_day, refresh_marts, repair_raw
 
 
 def _play(key, day, popularity=50, followers=10, track="T1"):
@@ -66,3 +67,17 @@ def test_daily_runs_extend_marts_and_resume(spark, data_dir):
     assert both[-1]["fact_rows"] == before + sum(row["plays_appended"] for row in both) > before
     _assert_equal_full_build(Star.load(spark, f"{work}/marts"), spark.read.parquet(f"{work}/raw_plays"))
     assert run("2024-06-02") == both
+
+
+def test_a_day_extends_the_marts_or_leaves_them(spark, tmp_path):
+    # Made-up plays: a sound day, then one that loads k1 again.
+    marts, first = MartFolder(spark, str(tmp_path)), [_play("k1", "2024-03-01")]
+    second = [*first, _play("k2", "2024-03-02", track="T2")]
+    refresh_marts(raw_rows(spark, first), marts.folder)
+    report, sizes = refresh_day(raw_rows(spark, second), marts, d("2024-03-02"))
+    assert len(report) == 40 and all(row["passed"] for row in report)
+    assert sizes == {"fact_playlog": 2, "dim_tracks": 2, "dim_artists": 2, "dim_albums": 2}
+    _assert_equal_full_build(Star.load(spark, marts.folder), raw_rows(spark, second))
+    report, _ = refresh_day(raw_rows(spark, [*second, _play("k1", "2024-03-03")]), marts, d("2024-03-03"))
+    assert [(row["column_name"], row["failures"]) for row in report if not row["passed"]] == [("time_track_key", 1)] and len(report) == 11
+    _assert_equal_full_build(Star.load(spark, marts.folder), raw_rows(spark, second))
