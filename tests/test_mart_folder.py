@@ -13,6 +13,7 @@ from tunemart.operators import scd2
 from tunemart.operators.fact import build_fact
 from tunemart.plans.mart_folder import FACT, MartFolder
 from tunemart.plans.partitions import PartitionedTable
+from tunemart.session import shared_root
 from tunemart.sources import read_raw_plays
 
 
@@ -91,3 +92,13 @@ def test_partitions_that_lose_all_rows_end_up_empty(spark, tmp_path):
     assert as_set(table.read(), "time_track_key") == {("k1",), ("k3",)}
     table.replace(plays.where("time_track_key = 'k2'"))
     assert as_set(table.read(), "time_track_key") == {("k2",)}
+
+
+def test_first_marts_are_written_once(spark, marts):
+    def staged():
+        return {p.name for p in Path(shared_root(spark).removeprefix("file:")).glob("staged-*")}
+
+    before = staged()
+    raw = raw_rows(spark, [dict(time_track_key=f"k{i}", track_id=f"T{i % 3}", date_appended=d(f"2024-01-0{i % 2 + 1}")) for i in range(9)])
+    marts.refresh(raw)
+    assert _rows(marts.fact()) == _rows(build_fact(raw)) and staged() == before

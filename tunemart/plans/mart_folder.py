@@ -116,17 +116,18 @@ class MartFolder:
         Nothing is checked in between, so the dimensions are written in place while the
         fact's changes are worked out.  The fact comes last, as in ``publish``.
         """
-        if self.fact().isEmpty():
-            return self.publish(self.stage(raw))
+        first = self.fact().isEmpty()
         with ThreadPoolExecutor(len(self.tables)) as pool:
-            fact = pool.submit(self._fact_rows, raw)
-            list(pool.map(lambda spec: self.tables[spec.name].put(*self._dimension_rows(spec, raw)), scd2.SPECS.values()))
-            changed = fact.result()
-        self.tables[FACT].put(*changed)
+            fact = None if first else pool.submit(self._fact_rows, raw)
+            list(pool.map(lambda spec: self.refresh_dimension(spec, raw), scd2.SPECS.values()))
+        if first:
+            self.tables[FACT].replace(build_fact(by_key_range(raw)), grouped=True)
+        else:
+            self.tables[FACT].put(*fact.result())
 
     def refresh_dimension(self, spec: scd2.DimensionSpec, raw: DataFrame) -> DataFrame:
         """Documented increment of one dimension; rewrites only the parts that hold ids of ``raw``."""
-        self.tables[spec.name].put(*self._dimension_rows(spec, raw))
+        self.tables[spec.name].put(*self._dimension_rows(spec, raw), grouped=True)
         return self.dimension(spec.name)
 
     def lookback_dimension(self, spec: scd2.DimensionSpec, raw: DataFrame) -> DataFrame:

@@ -86,12 +86,13 @@ class PartitionedTable:
                            sort_by=self.sort_by, grouped=grouped)
         return Change(self.touched(rows), rows, may_empty=False) if values is None else Change(values, rows, may_empty)
 
-    def put(self, df: DataFrame, values: list, may_empty: bool = True) -> None:
+    def put(self, df: DataFrame, values: list, may_empty: bool = True, grouped: bool = False) -> None:
         """``stage`` and ``publish`` in one write, for callers that look at nothing in between.
 
         Old files give way only when all new ones are complete, so ``df`` may read this table.
         """
-        self.publish(Change(values, clustered(self._placed(df.select(*self.schema.names)), [self.column]), may_empty))
+        rows = self._placed(df.select(*self.schema.names))
+        self.publish(Change(values, rows if grouped else clustered(rows, [self.column]), may_empty))
 
     def preview(self, change: Change) -> DataFrame:
         """The table as it would be after a change."""
