@@ -13,6 +13,7 @@ from tunemart.operators import scd2
 from tunemart.operators.fact import build_fact
 from tunemart.plans.mart_folder import FACT, MartFolder
 from tunemart.plans.partitions import PartitionedTable
+from tunemart.plans.repairs import versions_changed
 from tunemart.session import shared_root
 from tunemart.sources import read_raw_plays
 
@@ -102,3 +103,15 @@ def test_first_marts_are_written_once(spark, marts):
     raw = raw_rows(spark, [dict(time_track_key=f"k{i}", track_id=f"T{i % 3}", date_appended=d(f"2024-01-0{i % 2 + 1}")) for i in range(9)])
     marts.refresh(raw)
     assert _rows(marts.fact()) == _rows(build_fact(raw)) and staged() == before
+
+
+def test_a_day_is_compared_by_versions_that_begin_or_end_on_it(spark, marts):
+    # Made-up plays: on the second of three days, T1 is lost, T2 comes and T3 gets another popularity.
+    def plays(*rows):
+        return raw_rows(spark, [dict(time_track_key=f"{t}{day}", track_id=t, track_popularity=p, date_appended=d(f"2024-01-0{day}")) for t, day, p in rows])
+
+    others = [(t, day, 5) for t in ("T1", "T2", "T3", "T4") for day in (1, 3)]
+    table, day = marts.tables["dim_tracks"], d("2024-01-02")
+    marts.replace_dimension(scd2.TRACKS, scd2.build_dimension(plays(*others, ("T1", 2, 5), ("T3", 2, 5), ("T4", 2, 5)), scd2.TRACKS))
+    change = table.stage(scd2.build_dimension(plays(*others, ("T2", 2, 5), ("T3", 2, 6), ("T4", 2, 5)), scd2.TRACKS), list(range(8)))
+    assert versions_changed(table, change, day) == table.difference(change) == (4, 4)

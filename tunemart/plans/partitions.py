@@ -121,11 +121,11 @@ class PartitionedTable:
             self.publish(Change([], rows if grouped else clustered(rows, [self.column]), may_empty=False))
         return self.read()
 
-    def difference(self, change: Change) -> tuple[int, int]:
-        """How many rows a change removes and how many it adds; equal rows count as often as they occur."""
-        names = self.schema.names
-        before = self.read(change.values).withColumn("surplus", F.lit(1))
-        both = before.unionByName(change.rows.select(*names).withColumn("surplus", F.lit(-1)))
+    def difference(self, change: Change, among: Column | None = None) -> tuple[int, int]:
+        """How many rows a change removes and how many it adds, of all or ``among`` some; equal rows count as often as they occur."""
+        names, some = self.schema.names, F.lit(True) if among is None else among
+        before = self.read(change.values).where(some).withColumn("surplus", F.lit(1))
+        both = before.unionByName(change.rows.select(*names).where(some).withColumn("surplus", F.lit(-1)))
         surplus = both.groupBy(*names).agg(F.sum("surplus").alias("surplus"))
         removed, added = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1))
         return tuple(n or 0 for n in surplus.agg(removed, added).first())

@@ -20,7 +20,7 @@ from tunemart.plans.ingest import stage_polls
 from tunemart.plans.inputs import Inputs
 from tunemart.plans.mart_folder import FACT, MartFolder
 from tunemart.plans.marts import Star
-from tunemart.plans.partitions import Change
+from tunemart.plans.partitions import Change, PartitionedTable
 from tunemart.plans.polls import raw_table
 from tunemart.plans.storage import write_table
 from tunemart.session import PACIFIC, run_folder
@@ -29,9 +29,23 @@ from tunemart.sources import read_raw_plays
 CHANGES = "table_name string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_after bigint"
 
 
-def _published(marts: MartFolder, changes: dict[str, Change]) -> list[tuple]:
-    """Put changes of the marts in place; one report row per mart."""
-    sizes = {name: (table.read().count(), *table.difference(changes[name])) for name, table in marts.tables.items()}
+def versions_changed(table: PartitionedTable, change: Change, day: date) -> tuple[int, int]:
+    """``difference`` of a dimension to which only one load day's versions came or were lost.
+
+    Versions of other days can differ in their end alone, which moves from that day or
+    to it: a row removed and a row added.  So only versions that begin or end on the day are compared.
+    """
+    removed, added = table.difference(change, F.col("valid_from") == F.lit(day))
+    moved = sum(table.difference(change, F.col("valid_to") == F.lit(day)))
+    return removed + moved, added + moved
+
+
+def _published(marts: MartFolder, changes: dict[str, Change], day: date | None = None) -> list[tuple]:
+    """Put changes of the marts, which may concern one load day only, in place; one report row per mart."""
+    def changed(name: str, table: PartitionedTable) -> tuple[int, int]:
+        return table.difference(changes[name]) if day is None or name == FACT else versions_changed(table, changes[name], day)
+
+    sizes = {name: (table.read().count(), *changed(name, table)) for name, table in marts.tables.items()}
     marts.publish(changes)
     return [(name, before, removed, added, before - removed + added) for name, (before, removed, added) in sizes.items()]
 
@@ -57,7 +71,7 @@ def _reloaded(marts: MartFolder, day: date, old: DataFrame, new: DataFrame, raw:
         table = marts.tables[name]
         values = table.touched(scd2.observations(both, spec))
         other_days = table.read(values).where(F.col("valid_from") != F.lit(day))
-        changes[name] = table.stage(scd2.scd2_extend(other_days, new, spec), values)
+        changes[name] = table.stage(scd2.scd2_extend(other_days, new, spec), values, grouped=True)
     table, keys = marts.tables[FACT], both.select("time_track_key").distinct()
     near = in_intervals("time_track_key", key_intervals(both))
     # A play whose first load is gone may still have a later one.
@@ -89,7 +103,7 @@ def reload_day(polls: DataFrame, artists: DataFrame, albums: DataFrame, raw_path
     changes = _reloaded(marts, day, old, new, others.unionByName(new))
     before = raw.count()
     surplus = [old.exceptAll(new).count(), new.exceptAll(old).count()]
-    report = _published(marts, changes)
+    report = _published(marts, changes, day)
     table.publish(table.stage(new, [day], may_empty=False))
     return spark.createDataFrame([("raw_plays", before, *surplus, before - surplus[0] + surplus[1]), *report], CHANGES)
 
