@@ -68,6 +68,31 @@ def test_repair_of_marts_with_open_versions_and_doubled_plays(spark, tmp_path):
     assert all(row["rows_removed"] == row["rows_added"] == 0 for row in repair_marts(raw, marts).collect())
 
 
+def test_repair_writes_only_partitions_that_hold_a_wrong_row(spark, tmp_path):
+    # Made-up plays; the stored fact has k2 under a wrong date and k3 twice, and an album row that no play supports.
+    raw = raw_rows(spark, [dict(time_track_key=key, track_id=track, date_appended=day and d(day)) for key, track, day in [
+        ("k1", "T1", "2024-01-01"), ("k2", None, "2024-01-02"), ("k3", "T3", "2024-01-03"), ("k3", "T3", "2024-01-03"), (None, "T4", "2024-01-03"), ("k5", "T5", None)]])
+    marts, full = MartFolder(spark, str(tmp_path)), _full(raw)
+    for name in ("dim_tracks", FACT):
+        marts.tables[name].replace(full[name])
+    moved = full[FACT].where("time_track_key = 'k2'").withColumn("date_appended", F.lit(d("2024-01-09")))
+    marts.tables[FACT].replace(full[FACT].where("time_track_key <> 'k2'").union(moved).union(full[FACT].where("time_track_key = 'k3'")))
+    no_play = raw_rows(spark, [dict(album_id="B", date_appended=d("2024-01-01"))])
+    marts.replace_dimension(scd2.ALBUMS, scd2.build_dimension(no_play, scd2.ALBUMS))
+
+    def files():
+        return {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.parquet")}
+
+    before = files()
+    assert {tuple(row) for row in repair_marts(raw, marts).collect()} == {
+        ("dim_tracks", 3, 0, 0, 3), ("dim_artists", 0, 0, 0, 0), ("dim_albums", 1, 1, 0, 0), (FACT, 4, 2, 1, 3)}
+    assert {name: _bag(table.read()) for name, table in marts.tables.items()} == {name: _bag(df) for name, df in full.items()}
+    after = files()
+    assert {name.split("/")[-2] for name in before - after if FACT in name} == {f"date_appended=2024-01-0{day}" for day in (2, 3, 9)}
+    assert all("dim_tracks" not in name for name in before ^ after)
+    assert all(row["rows_removed"] == row["rows_added"] == 0 for row in repair_marts(raw, marts).collect()) and files() == after
+
+
 def test_missing_values_come_from_the_same_row(spark):
     track, other = "a" * 22, "B" * 22
     # Made-up rows.

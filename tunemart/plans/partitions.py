@@ -30,6 +30,11 @@ class Change:
     may_empty: bool = True
 
 
+def _removed_and_added() -> list[Column]:
+    """Sums over the rows of ``PartitionedTable._surplus``."""
+    return [F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1)]
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table below ``path`` whose rows all have a ``key``, partitioned by the column ``by``.
@@ -86,6 +91,20 @@ class PartitionedTable:
                            sort_by=self.sort_by, grouped=grouped)
         return Change(self.touched(rows), rows, may_empty=False) if values is None else Change(values, rows, may_empty)
 
+    def stage_whole(self, df: DataFrame, grouped: bool = False) -> tuple[Change, tuple[int, int, int]]:
+        """Write ``df`` aside as the whole content: a change of only those partitions in which it differs from the table.
+
+        Also returns how many rows the table has, and how many of them the change removes and
+        adds, as ``difference`` counts them.  One comparison of both states tells all of this.
+        """
+        rows = self.stage(df, [], grouped=grouped).rows
+        # One row per load date or part.
+        partitions = self._placed(self._surplus(self.read(), rows)).groupBy(self.column).agg(F.sum("stored"), *_removed_and_added()).collect()
+        differing = [value for value, _, removed, added in partitions if removed or added]
+        emptied = [value for value, stored, removed, added in partitions if stored == removed and not added]
+        change = Change(differing, self._with_emptied(rows.where(self._within(differing)), emptied), may_empty=False)
+        return change, tuple(sum(row[k] for row in partitions) for k in (1, 2, 3))
+
     def put(self, df: DataFrame, values: list, may_empty: bool = True, grouped: bool = False) -> None:
         """``stage`` and ``publish`` in one write, for callers that look at nothing in between.
 
@@ -99,14 +118,19 @@ class PartitionedTable:
         kept = self._stored().where(~self._within(change.values))
         return kept.unionByName(change.rows).select(*self.schema.names)
 
+    def _with_emptied(self, rows: DataFrame, values: list) -> DataFrame:
+        """New content together with the rows without a key that stand for partitions left empty."""
+        if not values:
+            return rows
+        emptied = self.spark.createDataFrame([(value,) for value in values], T.StructType([rows.schema[self.column]]))
+        return rows.unionByName(emptied, allowMissingColumns=True)
+
     def publish(self, change: Change) -> None:
         """Put a staged change in place of its partitions; doing it again changes nothing."""
         rows = change.rows
         if change.may_empty:
             filled = {row[0] for row in rows.select(self.column).distinct().collect()}
-            kind = T.StructType([rows.schema[self.column]])
-            emptied = self.spark.createDataFrame([(value,) for value in change.values if value not in filled], kind)
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
+            rows = self._with_emptied(rows, [value for value in change.values if value not in filled])
         writer = rows.sortWithinPartitions(self.column, *self.sort_by).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path, compression=CODEC)
 
@@ -115,17 +139,22 @@ class PartitionedTable:
         stored = self.touched(self.read())
         if stored:
             change = self.stage(df, None, grouped=grouped)
-            self.publish(replace(change, values=[*{*stored, *change.values}], may_empty=True))
+            emptied = [value for value in stored if value not in change.values]
+            self.publish(replace(change, rows=self._with_emptied(change.rows, emptied)))
         else:
             rows = self._placed(df.select(*self.schema.names))
             self.publish(Change([], rows if grouped else clustered(rows, [self.column]), may_empty=False))
         return self.read()
 
+    def _surplus(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Distinct rows of two states: how often the first has each (``stored``), and how much more often than the second (``surplus``)."""
+        names = self.schema.names
+        before = before.select(*names, F.lit(1).alias("stored"), F.lit(1).alias("surplus"))
+        both = before.unionByName(after.select(*names, F.lit(0).alias("stored"), F.lit(-1).alias("surplus")))
+        return both.groupBy(*names).agg(F.sum("stored").alias("stored"), F.sum("surplus").alias("surplus"))
+
     def difference(self, change: Change, among: Column | None = None) -> tuple[int, int]:
         """How many rows a change removes and how many it adds, of all or ``among`` some; equal rows count as often as they occur."""
-        names, some = self.schema.names, F.lit(True) if among is None else among
-        before = self.read(change.values).where(some).withColumn("surplus", F.lit(1))
-        both = before.unionByName(change.rows.select(*names).where(some).withColumn("surplus", F.lit(-1)))
-        surplus = both.groupBy(*names).agg(F.sum("surplus").alias("surplus"))
-        removed, added = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1))
-        return tuple(n or 0 for n in surplus.agg(removed, added).first())
+        some = F.lit(True) if among is None else among
+        surplus = self._surplus(self.read(change.values).where(some), change.rows.where(some))
+        return tuple(n or 0 for n in surplus.agg(*_removed_and_added()).first())

@@ -6,7 +6,6 @@ where equal rows count as often as they occur.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +39,10 @@ def versions_changed(table: PartitionedTable, change: Change, day: date) -> tupl
     return removed + moved, added + moved
 
 
-def _published(marts: MartFolder, changes: dict[str, Change], day: date | None = None) -> list[tuple]:
-    """Put changes of the marts, which may concern one load day only, in place; one report row per mart."""
+def _published(marts: MartFolder, changes: dict[str, Change], day: date) -> list[tuple]:
+    """Put changes of the marts that concern one load day in place; one report row per mart."""
     def changed(name: str, table: PartitionedTable) -> tuple[int, int]:
-        return table.difference(changes[name]) if day is None or name == FACT else versions_changed(table, changes[name], day)
+        return table.difference(changes[name]) if name == FACT else versions_changed(table, changes[name], day)
 
     sizes = {name: (table.read().count(), *changed(name, table)) for name, table in marts.tables.items()}
     marts.publish(changes)
@@ -54,14 +53,18 @@ def repair_marts(raw: DataFrame, marts: MartFolder) -> DataFrame:
     """Correct stored marts in place, so that they equal the full builds over ``raw``.
 
     This takes over marts from a refresh that left versions open, doubled plays or
-    missed some.  Returns one report row per mart; doing it again changes nothing.
+    missed some.  Only load dates and parts that hold a wrong row are written again.
+    Returns one report row per mart; doing it again changes nothing.
     """
-    star, changes = Star.from_raw(raw), {}
+    star, changes, report = Star.from_raw(raw), {}, []
     for name, table in marts.tables.items():
         full = build_fact(by_key_range(raw)) if name == FACT else getattr(star, name)
-        change = table.stage(full, None, grouped=name == FACT)
-        changes[name] = replace(change, values=[*{*change.values, *table.touched(table.read())}], may_empty=True)
-    return marts.spark.createDataFrame(_published(marts, changes), CHANGES)
+        change, (before, removed, added) = table.stage_whole(full, grouped=name == FACT)
+        if change.values:
+            changes[name] = change
+        report.append((name, before, removed, added, before - removed + added))
+    marts.publish(changes)
+    return marts.spark.createDataFrame(report, CHANGES)
 
 
 def _reloaded(marts: MartFolder, day: date, old: DataFrame, new: DataFrame, raw: DataFrame) -> dict[str, Change]:
