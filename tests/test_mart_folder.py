@@ -115,3 +115,22 @@ def test_a_day_is_compared_by_versions_that_begin_or_end_on_it(spark, marts):
     marts.replace_dimension(scd2.TRACKS, scd2.build_dimension(plays(*others, ("T1", 2, 5), ("T3", 2, 5), ("T4", 2, 5)), scd2.TRACKS))
     change = table.stage(scd2.build_dimension(plays(*others, ("T2", 2, 5), ("T3", 2, 6), ("T4", 2, 5)), scd2.TRACKS), list(range(8)))
     assert versions_changed(table, change, day) == table.difference(change) == (4, 4)
+
+
+def test_a_refresh_looks_up_the_parts_of_all_dimensions_in_one_pass(spark, marts):
+    # Made-up plays, some without an id or a load date; T1 comes again.
+    plays = [("T1", "A1", "2024-01-02"), ("T2", None, "2024-01-02"), (None, "A2", "2024-01-03"), ("T3", "A3", None), ("T1", "A1", "2024-01-05")]
+    raw = raw_rows(spark, [dict(time_track_key=f"k{i}", track_id=track, artist_id=artist, album_id="B", date_appended=day and d(day))
+                           for i, (track, artist, day) in enumerate(plays)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    marts.refresh(spark.createDataFrame(raw.rdd.map(counted), raw.schema))
+    # One pass for the parts, one for each dimension, and two for the fact, whose key ranges are sampled first.
+    assert read.value == 6 * len(plays)
+    assert _rows(marts.fact()) == _rows(build_fact(raw))
+    for name, spec in scd2.SPECS.items():
+        assert _rows(marts.dimension(name)) == _rows(scd2.build_dimension(raw, spec))

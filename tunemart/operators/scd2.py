stream_refresh_star: look up the touched parts of all dimensions at once

Symptom: each micro-batch was scanned once per dimension just to find the parts that it touches, and part of it was read from its files twice.
Evidence: three jobs looked up the parts at the same time while the batch was still being cached, so an executor computed a file again that another one held; over 1.56 million plays the query read 6,329,625 rows with 7 scans of the cached batch and 9 exchanges.
Fix: one pass over the batch finds the parts of all three dimensions and fills the cache before the marts are worked out side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1670 -> 1413 s, shuffle 2.07 -> 2.07 GB, spill 0.01 -> 0.00 GB, read 43.24 -> 20.99 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6903 -> 6043 s, shuffle 12.44 -> 12.43 GB, spill 0.87 -> 0.99 GB, read 168.97 -> 112.68 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 1555 -> 1514 s, shuffle 2.13 -> 2.13 GB, spill 0.01 -> 0.00 GB, read 42.52 -> 20.58 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions import length_minutes, release_day
@@ -71,9 +71,14 @@ def daily_observations(raw: DataFrame, key: str, attributes: list[str], day: str
     return raw.groupBy(key, *attributes, day).agg(F.count(F.lit(1)).alias("plays"))
 
 
+def is_observation(spec: DimensionSpec) -> Column:
+    """True for raw rows with an id and a load date."""
+    return F.col(spec.key).isNotNull() & F.col("date_appended").isNotNull()
+
+
 def observations(raw: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Raw rows with an id and a load date, as (id, valid_from, attributes)."""
-    derived = spec.derive(raw.where(F.col(spec.key).isNotNull() & F.col("date_appended").isNotNull()))
+    derived = spec.derive(raw.where(is_observation(spec)))
     return derived.select(spec.key, F.col("date_appended").alias("valid_from"), *spec.attributes)
 
 

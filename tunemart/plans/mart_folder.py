@@ -6,7 +6,7 @@ New raw rows rewrite the load dates and parts they belong to and nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -48,11 +48,18 @@ class MartFolder:
         """Store ``dim`` as the whole dimension (a first or full build)."""
         return self.tables[spec.name].replace(dim)
 
-    def _dimension_rows(self, spec: scd2.DimensionSpec, raw: DataFrame) -> tuple[DataFrame, list, bool]:
-        """New content of the parts that raw rows touch, as ``PartitionedTable.stage`` takes it."""
-        table = self.tables[spec.name]
-        values = table.touched(scd2.observations(raw, spec))
-        return scd2.scd2_extend(table.read(values), raw, spec), values, False
+    def _touched_parts(self, raw: DataFrame, specs: Iterable[scd2.DimensionSpec] = scd2.SPECS.values()) -> dict[str, list]:
+        """Parts of each dimension to which observations of raw rows belong, found in one pass over the rows.
+
+        A single job also fills the cache of persisted rows.  Concurrent jobs would do so
+        side by side, and executors would compute the same rows again.
+        """
+        parts = [F.collect_set(F.when(scd2.is_observation(spec), self.tables[spec.name].place)) for spec in specs]
+        return dict(zip([spec.name for spec in specs], raw.agg(*parts).first(), strict=True))
+
+    def _dimension_rows(self, spec: scd2.DimensionSpec, raw: DataFrame, parts: list) -> tuple[DataFrame, list, bool]:
+        """New content of the ``parts`` that raw rows touch, as ``PartitionedTable.stage`` takes it."""
+        return scd2.scd2_extend(self.tables[spec.name].read(parts), raw, spec), parts, False
 
     def _fact_rows(self, raw: DataFrame) -> tuple[DataFrame, list, bool]:
         """New content of the load dates that raw rows touch, as ``PartitionedTable.stage`` takes it."""
@@ -66,8 +73,8 @@ class MartFolder:
         kept = table.read(values).join(changed.select("time_track_key"), "time_track_key", "left_anti")
         return kept.unionByName(changed.drop("replaced_date")), values, bool(left)
 
-    def _dimension_change(self, spec: scd2.DimensionSpec, raw: DataFrame) -> Change:
-        return self.tables[spec.name].stage(*self._dimension_rows(spec, raw), grouped=True)
+    def _dimension_change(self, spec: scd2.DimensionSpec, raw: DataFrame, parts: list) -> Change:
+        return self.tables[spec.name].stage(*self._dimension_rows(spec, raw, parts), grouped=True)
 
     def _fact_change(self, raw: DataFrame, unique: bool) -> Change:
         if self.fact().isEmpty():
@@ -83,15 +90,17 @@ class MartFolder:
         ``unique`` says that ``raw`` is a table by load date in which every row has a date
         and a key of its own; a first build then takes its plays as they are.
         """
+        parts = self._touched_parts(raw)
         with ThreadPoolExecutor(len(self.tables)) as pool:
-            steps = {name: pool.submit(self._dimension_change, spec, raw) for name, spec in scd2.SPECS.items()}
+            steps = {name: pool.submit(self._dimension_change, spec, raw, parts[name]) for name, spec in scd2.SPECS.items()}
             steps[FACT] = pool.submit(self._fact_change, raw, unique)
             return {name: step.result() for name, step in steps.items()}
 
     def stage_day(self, plays: DataFrame, day: date) -> dict[str, Change]:
         """``stage`` for all plays of one load date, whose keys no other date may have: the fact takes them as they are."""
+        parts = self._touched_parts(plays)
         with ThreadPoolExecutor(len(scd2.SPECS)) as pool:
-            changes = dict(zip(scd2.SPECS, pool.map(lambda spec: self._dimension_change(spec, plays), scd2.SPECS.values()), strict=True))
+            changes = dict(zip(scd2.SPECS, pool.map(lambda spec: self._dimension_change(spec, plays, parts[spec.name]), scd2.SPECS.values()), strict=True))
         return changes | {FACT: Change([day], plays.select(*schemas.FACT_COLUMNS), may_empty=False)}
 
     def sizes(self, changes: Mapping[str, Change]) -> dict[str, int]:
@@ -116,10 +125,10 @@ class MartFolder:
         Nothing is checked in between, so the dimensions are written in place while the
         fact's changes are worked out.  The fact comes last, as in ``publish``.
         """
-        first = self.fact().isEmpty()
+        first, parts = self.fact().isEmpty(), self._touched_parts(raw)
         with ThreadPoolExecutor(len(self.tables)) as pool:
             fact = None if first else pool.submit(self._fact_rows, raw)
-            list(pool.map(lambda spec: self.refresh_dimension(spec, raw), scd2.SPECS.values()))
+            list(pool.map(lambda spec: self._put_dimension(spec, raw, parts[spec.name]), scd2.SPECS.values()))
         if first:
             self.tables[FACT].replace(build_fact(by_key_range(raw)), grouped=True)
         else:
@@ -127,9 +136,12 @@ class MartFolder:
 
     def refresh_dimension(self, spec: scd2.DimensionSpec, raw: DataFrame) -> DataFrame:
         """Documented increment of one dimension; rewrites only the parts that hold ids of ``raw``."""
-        self.tables[spec.name].put(*self._dimension_rows(spec, raw), grouped=True)
+        self._put_dimension(spec, raw, self._touched_parts(raw, [spec])[spec.name])
         return self.dimension(spec.name)
 
+    def _put_dimension(self, spec: scd2.DimensionSpec, raw: DataFrame, parts: list) -> None:
+        self.tables[spec.name].put(*self._dimension_rows(spec, raw, parts), grouped=True)
+
     def lookback_dimension(self, spec: scd2.DimensionSpec, raw: DataFrame) -> DataFrame:
         """Look-back refresh of one dimension (may leave several open versions)."""
         return self.replace_dimension(spec, scd2.scd2_lookback(self.dimension(spec.name), raw, spec))

@@ -63,8 +63,13 @@ class PartitionedTable:
         fields = self.schema.fields if self.by else [*self.schema.fields, T.StructField("part", T.IntegerType())]
         return read_or_empty(self.spark, self.path, T.StructType(fields)).where(F.col(self.key).isNotNull())
 
+    @property
+    def place(self) -> Column:
+        """The partition to which a row belongs."""
+        return F.col(self.by) if self.by else F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+
     def _placed(self, df: DataFrame) -> DataFrame:
-        return df if self.by else df.withColumn("part", F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int"))
+        return df if self.by else df.withColumn("part", self.place)
 
     def _within(self, values: list) -> Column:
         """True for rows of the given partitions, of which one may be NULL."""
