@@ -65,3 +65,15 @@ def test_bulk_deliveries_hold_a_document_per_line(spark, tmp_path):
     work = str(tmp_path / "work")
     jobs.run_until_drained(jobs.stream_load_documents(spark, str(tmp_path / "landing"), *none, f"{work}/raw", work, one_per_file=False))
     assert [row["text"] for row in spark.read.parquet(f"{work}/unreadable").collect()] == ['{"load_date": "2024-01-01", "it']
+
+
+def test_a_cached_batch_leaves_out_the_text_of_readable_documents(spark, tmp_path, monkeypatch):
+    # Made-up documents: one without plays, one that breaks off.
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "bulk.txt").write_text('{"load_date": "2024-01-01", "items": []}\n{"load_date": "2024-01-01", "it\n')
+    none = [spark.createDataFrame([], kind) for kind in (schemas.ARTIST_SNAPSHOTS, schemas.ALBUM_SNAPSHOTS)]
+    work, loaded = str(tmp_path / "work"), []
+    monkeypatch.setattr(jobs, "load_polls", lambda spark, polls, *rest: loaded.extend(polls.select("text", "items").collect()))
+    jobs.run_until_drained(jobs.stream_load_documents(spark, str(tmp_path / "landing"), *none, f"{work}/raw", work, one_per_file=False))
+    assert [tuple(row) for row in loaded] == [(None, [])]
+    assert [row["text"] for row in spark.read.parquet(f"{work}/unreadable").collect()] == ['{"load_date": "2024-01-01", "it']
